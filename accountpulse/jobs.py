@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accountpulse import DEFAULT_AS_OF
-from accountpulse.operators import rollups, scoring, serving, signals
+from accountpulse.operators import approx, detection, rollups, scoring, serving, signals
 from accountpulse.plans.pipeline import build_features, build_health, build_silver
-from accountpulse.sources import load_raw
+from accountpulse.sources import ingest, load_raw, storage
 
 AS_OF = DEFAULT_AS_OF
 DASHBOARD_FILTER = {
@@ -193,3 +193,37 @@ def top_high_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = build_silver(load_raw(spark, data_dir), AS_OF)
     return serving.top_active_accounts(silver.accounts, silver.user_activity, silver.feature_adoption)
+
+
+# --- detection and approximate aggregates -------------------------------------------
+
+def dark_period_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = load_raw(spark, data_dir)
+    return detection.dark_periods(raw.accounts, raw.product_events, AS_OF)
+
+
+def usage_drop_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = load_raw(spark, data_dir)
+    return detection.usage_drops(raw.accounts, raw.product_events, AS_OF)
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(load_raw(spark, data_dir).product_events, AS_OF)
+
+
+def approx_session_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_session_minutes_quantiles(load_raw(spark, data_dir).product_events, AS_OF)
+
+
+# --- raw layer: load checks, ingest and quality ----------------------------------------
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.row_counts(load_raw(spark, data_dir).as_dict())
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.bronze_ingest(load_raw(spark, data_dir).as_dict())
+
+
+def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.quality_checks(load_raw(spark, data_dir).as_dict())
