@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accountpulse import DEFAULT_AS_OF
-from accountpulse.operators import approx, detection, rollups, scoring, serving, signals
+from pyspark.sql import functions as F
+
+from accountpulse.operators import approx, churn, detection, rollups, scoring, serving, signals
+from accountpulse.plans import refresh
 from accountpulse.plans.pipeline import build_features, build_health, build_silver
 from accountpulse.sources import ingest, load_raw, storage
 
@@ -227,3 +230,129 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quality_checks(load_raw(spark, data_dir).as_dict())
+
+
+# --- churn models ------------------------------------------------------------------------
+
+def _churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_features(_health(spark, data_dir))
+
+
+def churn_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_label(_health(spark, data_dir))
+
+
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.label_distribution(churn.churn_label(_health(spark, data_dir)))
+
+
+def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _churn_features(spark, data_dir)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.stratified_split(_churn_features(spark, data_dir)).select("account_id", "churn_label", "is_test")
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = _churn_features(spark, data_dir)
+    return churn.standardize(feats, churn.feature_stats(feats))
+
+
+def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.balanced_weights(_churn_features(spark, data_dir)).select("account_id", "churn_label", "weight")
+
+
+def churn_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = _churn_features(spark, data_dir)
+    counts = churn.class_counts(feats)
+    schema = "term string, coefficient double"
+    if len([c for c in counts.values() if c > 0]) < 2:
+        return spark.createDataFrame([], schema)
+    train = churn.balanced_weights(churn.standardize(feats, churn.feature_stats(feats)), counts)
+    model = churn.fit_logistic(train)
+    return spark.createDataFrame(churn.logistic_coefficients(model), schema)
+
+
+def _forest(spark: SparkSession, data_dir: str):
+    split = churn.stratified_split(_churn_features(spark, data_dir)).persist()
+    train = split.filter(~split["is_test"]).drop("is_test")
+    model = churn.fit_forest(churn.balanced_weights(train))
+    return model, split
+
+
+def churn_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, split = _forest(spark, data_dir)
+    test = split.filter(split["is_test"]).drop("is_test")
+    scored = churn.predict_probability(model, test)
+    return scored.select(
+        "account_id", "churn_label", "probability",
+        F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int").alias("prediction"),
+    )
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = _forest(spark, data_dir)
+    return spark.createDataFrame(churn.feature_importance(model), "feature string, importance double")
+
+
+def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = _forest(spark, data_dir)
+    scored = churn.predict_probability(model, _churn_features(spark, data_dir), "ml_churn_probability")
+    return scored.select("account_id", "churn_label", "ml_churn_probability")
+
+
+def _standin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.standin_probability(_health(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    pred = _standin(spark, data_dir).select(
+        churn._label().alias("churn_label"),
+        F.when(F.col("ml_churn_probability") > 0.5, 1).otherwise(0).alias("prediction"),
+    )
+    return churn.classification_report(pred)
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _standin(spark, data_dir).select("ml_churn_probability", churn._label().alias("churn_label"))
+    auc = churn.roc_auc(scored, "ml_churn_probability")
+    return spark.createDataFrame([(auc,)], "roc_auc double")
+
+
+def ml_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standin(spark, data_dir).select("account_id", "ml_churn_probability", "ml_risk_band")
+
+
+def risk_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.risk_agreement(_standin(spark, data_dir))
+
+
+def risk_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.publish_predictions(churn.prediction_table(_standin(spark, data_dir)), "account_risk_predictions_standin")
+
+
+def top_churn_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.top_churn_probability(churn.prediction_table(_standin(spark, data_dir)))
+
+
+# --- published refreshes --------------------------------------------------------------------
+
+BACKFILL_DATES = ["2025-04-01", "2025-05-01", "2025-06-01"]
+
+
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.silver_refresh(load_raw(spark, data_dir), AS_OF)
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    refresh.silver_refresh(load_raw(spark, data_dir), AS_OF)
+    return refresh.gold_refresh(spark)
+
+
+def churn_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.churn_model_refresh(_health(spark, data_dir))
+
+
+def health_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.health_backfill(load_raw(spark, data_dir), BACKFILL_DATES)
