@@ -70,3 +70,21 @@ class RawTables:
 def load_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """Lazy scans of all five raw tables in ``data_dir``."""
     return RawTables(**{name: read_raw(spark, data_dir, name) for name in RAW_TABLES})
+
+
+def with_arrival_order(df: DataFrame, name: str = "_arrival") -> DataFrame:
+    """Add each row's 0-based position in arrival order: file path order, then row order inside the file.
+
+    ``df`` must be a direct Parquet scan. Row positions come from the scan's
+    ``_metadata`` columns; per-file offsets come from a table with one row per
+    file, so no step gathers the rows themselves into one task.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx"))
+    sizes = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_off"))
+    return tagged.join(F.broadcast(offsets), "_file").withColumn(name, F.col("_off") + F.col("_idx")).drop(
+        "_file", "_idx", "_off"
+    )
