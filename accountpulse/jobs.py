@@ -356,3 +356,14 @@ def churn_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.health_backfill(load_raw(spark, data_dir), BACKFILL_DATES)
+
+
+def bronze_generate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate as many synthetic accounts as the given account table holds, write them, report row counts."""
+    from accountpulse.operators import generate
+
+    n = load_raw(spark, data_dir).accounts.filter(F.col("account_id").isNotNull()).count()
+    tables = generate.generate_bronze(spark, n, AS_OF)
+    for name, df in tables.items():
+        storage.write_table(df, "bronze", f"generated_{name}")
+    return storage.row_counts({name: storage.read_table(spark, "bronze", f"generated_{name}") for name in tables})
