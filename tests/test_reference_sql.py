@@ -1,0 +1,58 @@
+"""Each query against its independently written DuckDB SQL, on the dirty sample and on sf0.01."""
+
+import os
+
+import pytest
+
+from accountpulse import jobs
+from accountpulse.operators import detection, rollups, scoring, serving, signals
+from accountpulse.sources import ingest, storage
+from tests.helpers import duck, norm_rows
+
+CASES = {
+    "clean_accounts": (jobs.clean_accounts, signals.CLEAN_ACCOUNTS_SQL),
+    "user_activity_30d": (jobs.user_activity_30d, signals.USER_ACTIVITY_SQL),
+    "feature_adoption_30d": (jobs.feature_adoption_30d, signals.FEATURE_ADOPTION_SQL),
+    "support_summary_30d": (jobs.support_summary_30d, signals.SUPPORT_SUMMARY_SQL),
+    "clean_subscriptions": (jobs.clean_subscriptions, signals.CLEAN_SUBSCRIPTIONS_SQL),
+    "account_usage_daily": (jobs.account_usage_daily, signals.ACCOUNT_USAGE_DAILY_SQL),
+    "account_features": (jobs.account_features, scoring.ACCOUNT_FEATURES_SQL),
+    "health_score": (jobs.health_score, scoring.HEALTH_SCORE_SQL),
+    "account_health": (jobs.account_health, scoring.ACCOUNT_HEALTH_SQL),
+    "exec_kpis": (jobs.exec_kpis, rollups.EXEC_KPIS_SQL),
+    "risk_segments": (jobs.risk_segments, rollups.RISK_SEGMENTS_SQL),
+    "band_profile": (jobs.band_profile, rollups.BAND_PROFILE_SQL),
+    "csm_portfolio": (jobs.csm_portfolio, rollups.CSM_PORTFOLIO_SQL),
+    "renewal_risk_calendar": (jobs.renewal_risk_calendar, rollups.RENEWAL_RISK_CALENDAR_SQL),
+    "reason_breakdown": (jobs.reason_breakdown, rollups.REASON_BREAKDOWN_SQL),
+    "arr_at_risk_by_segment": (jobs.arr_at_risk_by_segment, rollups.ARR_AT_RISK_BY_SEGMENT_SQL),
+    "arr_at_risk_by_plan_band": (jobs.arr_at_risk_by_plan_band, rollups.ARR_AT_RISK_BY_PLAN_BAND_SQL),
+    "risk_by_segment": (jobs.risk_by_segment, rollups.RISK_BY_SEGMENT_SQL),
+    "filter_options": (jobs.filter_options, serving.FILTER_OPTIONS_SQL),
+    "filtered_kpis": (jobs.filtered_kpis, serving.FILTERED_KPIS_SQL),
+    "exec_summary": (jobs.exec_summary, serving.EXEC_SUMMARY_SQL),
+    "risk_badge": (jobs.risk_badge, serving.RISK_BADGE_SQL),
+    "top_high_risk_accounts": (jobs.top_high_risk_accounts, serving.TOP_HIGH_RISK_ACCOUNTS_SQL),
+    "dark_period_detection": (jobs.dark_period_detection, detection.DARK_PERIOD_DETECTION_SQL),
+    "usage_drop_detection": (jobs.usage_drop_detection, detection.USAGE_DROP_DETECTION_SQL),
+    "layer_row_counts": (jobs.layer_row_counts, storage.LAYER_ROW_COUNTS_SQL),
+    "bronze_quality_report": (jobs.bronze_quality_report, ingest.BRONZE_QUALITY_REPORT_SQL),
+    "bronze_ingest": (jobs.bronze_ingest, ingest.BRONZE_INGEST_SQL),
+}
+
+ORDERED = {
+    "band_profile", "csm_portfolio", "reason_breakdown", "arr_at_risk_by_segment",
+    "arr_at_risk_by_plan_band", "risk_by_segment", "top_high_risk_accounts",
+}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, data_root, scale, name):
+    data_dir = os.path.join(data_root, scale)
+    fn, sql = CASES[name]
+    got = fn(spark, data_dir).collect()
+    want = duck(data_dir).execute(sql).fetchall()
+    assert norm_rows(got) == norm_rows(want)
+    if name in ORDERED:
+        assert [norm_rows([r]) for r in got] == [norm_rows([r]) for r in want]
