@@ -27,8 +27,12 @@ def _windowed(events: DataFrame, as_of: str | dt.date, days: int, cols: list[str
     )
 
 
-def approx_daily_active_users(events: DataFrame, as_of: str | dt.date, days: int = 90, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per account and day over the trailing window (relative std. error ``rsd``)."""
+def approx_daily_active_users(events: DataFrame, as_of: str | dt.date, days: int = 90, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct users per account and day over the trailing window.
+
+    With relative standard error ``rsd`` = 0.02, 95% of estimates fall within 4% (two standard errors);
+    small daily counts are nearly exact, since the sketch then counts empty registers.
+    """
     kept = _windowed(events, as_of, days, ["account_id", "user_id"])
     return kept.groupBy("account_id", "event_date").agg(
         F.approx_count_distinct("user_id", rsd).cast(T.LongType()).alias("approx_active_users")
