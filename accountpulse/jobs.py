@@ -367,3 +367,19 @@ def bronze_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in tables.items():
         storage.write_table(df, "bronze", f"generated_{name}")
     return storage.row_counts({name: storage.read_table(spark, "bronze", f"generated_{name}") for name in tables})
+
+
+# --- dashboard reads of published tables ----------------------------------------------------
+
+def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.account_overview(_health(spark, data_dir))
+
+
+def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold_refresh(spark, data_dir)
+    return serving.kpi_snapshot(storage.read_table(spark, "gold", "gold_exec_kpis"))
+
+
+def segment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    gold_refresh(spark, data_dir)
+    return storage.read_table(spark, "gold", "gold_risk_segments")
