@@ -176,7 +176,7 @@ def risk_by_segment(health: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the rollups.
+# DuckDB check SQL for the rollups.
 # ---------------------------------------------------------------------------
 
 def _r1(expr: str) -> str:

@@ -219,7 +219,7 @@ def top_active_accounts(accounts: DataFrame, activity: DataFrame, adoption: Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the serving queries.
+# DuckDB check SQL for the serving queries.
 # ---------------------------------------------------------------------------
 
 _FILTER_WHERE = (

@@ -128,8 +128,8 @@ def account_usage_daily(events: DataFrame, as_of: DateLike | None = None, days:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the silver queries, over views named as the raw
-# tables. Written independently of the operators above and used by the tests.
+# DuckDB check SQL for the silver queries, over views named as the raw
+# tables, written independently of the operators above and used by the tests.
 # ---------------------------------------------------------------------------
 
 def duck_date(col: str) -> str:

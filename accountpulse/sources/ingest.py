@@ -147,7 +147,7 @@ def quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB check SQL.
 # ---------------------------------------------------------------------------
 
 def _duck_bad_date(col: str) -> str:

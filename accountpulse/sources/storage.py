@@ -92,7 +92,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB): row count of each raw table.
+# DuckDB check SQL: row count of each raw table.
 LAYER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
     for t in ("accounts", "account_users", "product_events", "subscriptions", "support_tickets")

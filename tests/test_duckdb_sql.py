@@ -48,7 +48,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_duckdb_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
     fn, sql = CASES[name]
     got = fn(spark, data_dir).collect()
