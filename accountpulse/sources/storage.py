@@ -8,8 +8,8 @@ because a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +20,27 @@ LAYERS = {
     "gold": "Business-ready health scores, rollups and predictions",
 }
 _ROOT_KEY = "spark.checkpoint.dir"
+_local_roots: dict[str, str] = {}  # by application, where the session names no folder
 
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get(_ROOT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(_ROOT_KEY, None) or _local_roots.get(context.applicationId)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {_ROOT_KEY} to a shared folder before writing tables")
-        root = tempfile.mkdtemp(prefix="accountpulse-")
-        spark.conf.set(_ROOT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        root = _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="accountpulse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root.rstrip("/")
 
 
+def new_location(spark: SparkSession, name: str) -> str:
+    """A path under the shared folder that no other run uses, for files called ``name``."""
+    return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def layer_location(spark: SparkSession, layer: str) -> str:
     return f"{storage_root(spark)}/warehouse/{layer}.db"
 
