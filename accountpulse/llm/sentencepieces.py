@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accountpulse.llm.chunks import ChunkTable
-from accountpulse.llm.words import split_marked, take_runs, text_buffer
+from accountpulse.llm.words import small_batches, split_marked, take_runs
 
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
@@ -116,7 +116,7 @@ def _with_column(df: DataFrame, source: str, target: str, kind: T.DataType, comp
     schema = T.StructType([*rows.schema.fields, T.StructField(target, kind)])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, source):
             made = compute(batch.column(batch.schema.get_field_index(source)))
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
 

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from accountpulse.llm.binary_files import read_files, write_records
 from accountpulse.llm.chunks import ChunkTable
 from accountpulse.llm.simple8b import pack, unpack
-from accountpulse.llm.words import byte_class, split_words
+from accountpulse.llm.words import byte_class, small_batches, split_words
 from accountpulse.sources.storage import new_location
 
 MAGIC, END = b"TOKENS01", b"TOKENEND"
@@ -103,7 +103,7 @@ def write_token_files(
     name = os.path.basename(tokenizer_path)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             ids, counts = _encoder(name).encode(batch.column(1), end_id)
             for record in _records(np.asarray(pc.fill_null(batch.column(0), _NO_ID)), counts, ids):
                 yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], ["record"])

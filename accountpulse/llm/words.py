@@ -7,6 +7,7 @@ word. Words are compared by 64-bit hashes, seeded and fixed across executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,6 +67,20 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` (text, bytes or lists) has about ``size`` bytes or items in each; a row stays whole."""
+    for batch in batches:
+        values = batch.column(batch.schema.get_field_index(column))
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(np.asarray(pc.fill_null(lengths, 0)), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _hash_spans(data: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Hash the bytes from each start to the next; bytes of code 0 count as absent."""
     hashes = np.zeros(len(starts), dtype=np.uint64)
