@@ -37,6 +37,8 @@ _COMMON_BITS = 27  # of the filter for common shingles: 16 MB at any corpus size
 _COMMON_FROM = 64  # documents
 _FIRST_BAND = 8
 _GROUP_SHINGLES = 4_000_000
+_BUCKETS = 256
+_SMALL_ENTRY = 32  # sets of an index entry up to which each pair is a candidate of its own
 _CHANCE = 0.02  # that a set holds a given shingle of another, for the more frequent shingles
 
 
@@ -60,6 +62,14 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return flat, bounds, mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64))
 
 
+def sketches(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per set, how many hashes fall into each bucket; sets differ in at least as much as their sketches do."""
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    at = owners * _BUCKETS + (flat >> np.uint64(20)).astype(np.int64) % _BUCKETS
+    counts = np.bincount(at, minlength=(len(bounds) - 1) * _BUCKETS)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, _BUCKETS)
+
+
 def _band(size: int) -> int:
     return max(0, int(size // _FIRST_BAND).bit_length())
 
@@ -212,7 +222,11 @@ def _common_shingles(texts: DataFrame, total: int) -> _Filter:
 
 
 def _candidates(texts: DataFrame, total: int, signatures: Signatures, common) -> DataFrame:
-    """Edges between the ids of sets that share an index entry: from each entry's smallest id to its others."""
+    """Pairs of ids of sets that share an index entry.
+
+    An entry of few sets gives each pair, which then counts ``alone``; one of many
+    sets gives the pairs of its smallest id with the others, which stand for all.
+    """
     shards = max(1, total // (2 * _SHARD_ENTRIES))
 
     def spread(_, hashes, bounds, set_ids):
@@ -232,15 +246,44 @@ def _candidates(texts: DataFrame, total: int, signatures: Signatures, common) ->
                 owners.append(np.frombuffer(ids.as_buffer(), dtype="<u8")[np.frombuffer(owner.as_buffer(), dtype="<u4")])
         if not owners:
             return
-        owners, order = np.concatenate(owners), np.argsort(entries)
-        entries, owners = entries[order], owners[order]
-        starts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1]))
-        least = np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.append(starts, len(entries))))
-        pairs = np.unique(np.stack([least, owners], axis=1)[least != owners], axis=0).view(np.int64)
-        yield [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])]
+        pairs = np.unique(np.stack([entries, np.concatenate(owners)], axis=1), axis=0)
+        starts = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0]))
+        owners, members = pairs[:, 1], np.diff(np.append(starts, len(pairs)))
+        first = np.repeat(starts, members)
+        star = (first != np.arange(len(owners))) & np.repeat(members > _SMALL_ENTRY, members)
+        yield from _edges(owners[first[star]], owners[star], False)
+        last = np.repeat(starts + members, np.where(members > _SMALL_ENTRY, 0, members))
+        place = np.flatnonzero(np.repeat(members <= _SMALL_ENTRY, members))
+        found = [np.zeros((0, 2), dtype=np.uint64)]
+        for step in range(1, _SMALL_ENTRY):
+            near = place + step < last
+            place, last = place[near], last[near]
+            found.append(np.unique(np.stack([owners[place], owners[place + step]], axis=1), axis=0))
+        found = np.unique(np.concatenate(found), axis=0)
+        yield from _edges(found[:, 0], found[:, 1], True)
 
     rows = _map_sets(texts, "shard int, entry binary, owner binary, ids binary", spread)
-    return _gather(rows, shards, "a long, b long", match)
+    return _gather(rows, shards, "a long, b long, alone boolean", match).distinct()
+
+
+def _edges(a: np.ndarray, b: np.ndarray, alone: bool) -> Iterator[list[pa.Array]]:
+    pairs = np.unique(np.stack([a, b], axis=1), axis=0).view(np.int64)
+    yield [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.full(len(pairs), alone))]
+
+
+def _may_link(pairs: DataFrame) -> DataFrame:
+    """Keep the pairs whose sizes and sketches allow them to be similar."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8) for i in (2, 3))
+            apart = np.abs(one.astype(np.int16) - other).reshape(-1, _BUCKETS).sum(axis=1)
+            near = 7 * apart <= np.asarray(batch.column(4))
+            yield batch.select([0, 1]).filter(pa.array(near))
+
+    return pairs.mapInArrow(work, "a long, b long")
 
 
 def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -324,16 +367,23 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     with_id = documents.select(F.col(doc_id).alias("doc_id"), F.col(text))
 
     def measure(batch, hashes, bounds, set_ids):
-        yield [batch.column(0).cast(pa.int64()), pa.array(np.diff(bounds)), pa.array(set_ids.view(np.int64))]
+        sketch = pa.array([row.tobytes() for row in sketches(hashes, bounds)], pa.binary())
+        yield [batch.column(0).cast(pa.int64()), pa.array(np.diff(bounds)), pa.array(set_ids.view(np.int64)), sketch]
 
-    measured = _map_sets(with_id, "doc_id long, n_shingles long, node long", measure).checkpoint()
+    measured = _map_sets(with_id, "doc_id long, n_shingles long, node long, sketch binary", measure).checkpoint()
     band = F.floor(F.log2(F.floor(F.col("n_shingles") / _FIRST_BAND)) + 1)
     bands = measured.where("n_shingles > 0").groupBy(F.coalesce(band, F.lit(0)).alias("band"))
     counts = bands.agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("total")).collect()
     total = sum(row.total for row in counts)
     common = documents.sparkSession.sparkContext.broadcast(_common_shingles(texts, total))
-    edges = _candidates(texts, total, Signatures({row.band: row.sets for row in counts}), common)
+    pairs = _candidates(texts, total, Signatures({row.band: row.sets for row in counts}), common).checkpoint()
     sizes = measured.groupBy("node").agg(F.max("n_shingles").alias("size"))
+    sets = measured.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    one, other = (sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(x * 2)) for x in "ab")
+    both = pairs.where("alone").join(one, "a").where("size_a > 0").join(other, "b")
+    both = both.where("4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
+    alone = _may_link(both.select("a", "b", "aa", "bb", (F.col("size_a") + F.col("size_b")).alias("joint")))
+    edges = pairs.where("not alone").select("a", "b").union(alone)
     labels = connected_components(edges).join(sizes, "node").checkpoint()
     linked = connected_components(_verified(texts, labels))
     classes = measured.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
