@@ -25,7 +25,7 @@ from accountpulse.llm.words import ALPHANUMERIC, gram_hashes, small_batches, spl
 
 PASSAGE, GRAM = 50, 10
 _REACH = PASSAGE - GRAM
-_SHARD_TEXT = 32 << 20  # bytes of text whose kept places go to one task
+_SHARD_TEXT = 8 << 20  # bytes of text whose kept places go to one task
 _SPANS = "array<struct<start:int,end:int>>"
 
 
