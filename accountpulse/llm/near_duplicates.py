@@ -246,9 +246,19 @@ def _candidates(texts: DataFrame, total: int, signatures: Signatures, common) ->
                 owners.append(np.frombuffer(ids.as_buffer(), dtype="<u8")[np.frombuffer(owner.as_buffer(), dtype="<u4")])
         if not owners:
             return
-        pairs = np.unique(np.stack([entries, np.concatenate(owners)], axis=1), axis=0)
-        starts = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0]))
-        owners, members = pairs[:, 1], np.diff(np.append(starts, len(pairs)))
+        owners, order = np.concatenate(owners), np.argsort(entries)
+        entries, owners = entries[order], owners[order]
+        same = np.append(False, entries[1:] == entries[:-1])
+        shared = same | np.append(same[1:], False)  # most entries belong to one set
+        entries, owners = entries[shared], owners[shared]
+        order = np.lexsort([owners, entries])
+        entries, owners = entries[order], owners[order]
+        distinct = np.append(True, (entries[1:] != entries[:-1]) | (owners[1:] != owners[:-1]))[: len(entries)]
+        entries, owners = entries[distinct], owners[distinct]
+        if not len(entries):
+            return
+        starts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1]))
+        members = np.diff(np.append(starts, len(entries)))
         first = np.repeat(starts, members)
         star = (first != np.arange(len(owners))) & np.repeat(members > _SMALL_ENTRY, members)
         yield from _edges(owners[first[star]], owners[star], False)
@@ -293,22 +303,26 @@ def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     component; pairs within one component need no comparison.
     """
     sizes = np.array([len(x) for x in sets])
-    starts = np.cumsum(sizes) - sizes
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.append(0, np.cumsum(sizes))
+    flat = np.concatenate(sets)
+    buckets = sketches(flat, starts).astype(np.int16)
     component, tested, links = np.arange(len(sets)), np.zeros(len(sets), dtype=bool), []
     while True:
         left = np.flatnonzero(~tested & (component != np.bincount(component).argmax()))
         if not len(left):
             return links
         one = int(left[0])
-        inside = np.zeros(codes.max() + 1, dtype=np.int64)
-        inside[codes[starts[one] : starts[one] + sizes[one]]] = 1
-        shared = np.add.reduceat(inside[codes], starts)
-        similar = (4 * shared >= 3 * (sizes + sizes[one] - shared)) & (component != component[one])
-        others, first = np.unique(component[similar], return_index=True)
-        links += [(one, int(i)) for i in np.flatnonzero(similar)[first]]
-        component[np.isin(component, others)] = component[one]
         tested[one] = True
+        near = (component != component[one]) & (4 * np.minimum(sizes, sizes[one]) >= 3 * np.maximum(sizes, sizes[one]))
+        near = np.flatnonzero(near)
+        near = near[7 * np.abs(buckets[near] - buckets[one]).sum(axis=1) <= sizes[near] + sizes[one]]
+        for other in near.tolist():
+            if component[other] == component[one]:
+                continue
+            shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+            if 4 * shared >= 3 * (sizes[one] + sizes[other] - shared):
+                links.append((one, other))
+                component[component == component[other]] = component[one]
 
 
 def _verified(texts: DataFrame, labels: DataFrame) -> DataFrame:
