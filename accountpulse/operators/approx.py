@@ -27,15 +27,15 @@ def _windowed(events: DataFrame, as_of: str | dt.date, days: int, cols: list[str
     )
 
 
-def approx_daily_active_users(events: DataFrame, as_of: str | dt.date, days: int = 90, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, as_of: str | dt.date, days: int = 90, bits: int = 12) -> DataFrame:
     """Estimated distinct users per account and day over the trailing window.
 
-    With relative standard error ``rsd`` = 0.02, 95% of estimates fall within 4% (two standard errors);
-    small daily counts are nearly exact, since the sketch then counts empty registers.
+    The sketch has ``2**bits`` buckets: with 12, 95% of estimates fall within about 3%. Small daily counts
+    are exact, since the sketch then still lists the distinct hashes.
     """
     kept = _windowed(events, as_of, days, ["account_id", "user_id"])
     return kept.groupBy("account_id", "event_date").agg(
-        F.approx_count_distinct("user_id", rsd).cast(T.LongType()).alias("approx_active_users")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)), F.lit(0)).cast(T.LongType()).alias("approx_active_users")
     )
 
 

@@ -59,8 +59,12 @@ def churn_features(health: DataFrame) -> DataFrame:
     return health.select("account_id", *cols, _label().alias(LABEL))
 
 
-def _row_hash(df: DataFrame, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+# Rows are hashed and ordered by these columns alone, so that further columns change no split and no layout.
+_KEYS = ("account_id", *FEATURES, LABEL)
+
+
+def _row_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in _KEYS])
 
 
 def stratified_split(features: DataFrame, test: float = 0.25, seed: int = 42) -> DataFrame:
@@ -74,7 +78,7 @@ def stratified_split(features: DataFrame, test: float = 0.25, seed: int = 42) ->
     """
     share = Fraction(test).limit_denominator(10**6)
     p, q = share.numerator, share.denominator
-    hashed = features.withColumn("_h", _row_hash(features, seed)).withColumn(
+    hashed = features.withColumn("_h", _row_hash(seed)).withColumn(
         "_b", F.shiftright(F.col("_h"), _BUCKET_SHIFT)
     )
     sizes = hashed.groupBy(LABEL, "_b").agg(F.count(F.lit(1)).alias("_bn"))
@@ -92,7 +96,7 @@ def stratified_split(features: DataFrame, test: float = 0.25, seed: int = 42) ->
         .withColumn("_order", F.row_number().over(Window.partitionBy().orderBy(F.col("_rem").desc(), F.col(LABEL))))
         .select(LABEL, (F.col("_base") + F.when((F.col("_order") <= F.col("_extra")) & (F.col("_rem") > 0), 1).otherwise(0)).alias("_quota"))
     )
-    within = Window.partitionBy(LABEL, "_b").orderBy("_h", *[F.col(c) for c in features.columns])
+    within = Window.partitionBy(LABEL, "_b").orderBy("_h", *_KEYS)
     ranked = (
         hashed.join(F.broadcast(offsets.select(LABEL, "_b", "_off")), [LABEL, "_b"])
         .join(F.broadcast(quotas), LABEL)
@@ -144,7 +148,7 @@ def _assemble(rows: DataFrame) -> DataFrame:
 def _stable_layout(rows: DataFrame) -> DataFrame:
     """Fix the partitioning and row order of training rows so seeded fits repeat exactly."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = _row_hash(rows, 7)
+    key = _row_hash(7)
     return rows.withColumn("_k", key).repartition(n, "_k").sortWithinPartitions("_k").drop("_k")
 
 
@@ -178,8 +182,8 @@ def fit_forest(train: DataFrame, trees: int = 100, depth: int = 4, seed: int = 4
 
 
 def predict_probability(model, rows: DataFrame, name: str = "probability") -> DataFrame:
-    """Add the model's probability of label 1 as column ``name``."""
-    scored = model.transform(_assemble(rows)).withColumn("_p", vector_to_array("probability")[1])
+    """Add the model's probability of label 1 as column ``name``; 0 if it was trained on label 0 alone."""
+    scored = model.transform(_assemble(rows)).withColumn("_p", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)))
     return scored.drop("features", "rawPrediction", "prediction", "probability").withColumnRenamed("_p", name)
 
 

@@ -88,7 +88,7 @@ def filtered_kpis(filtered: DataFrame) -> DataFrame:
     return filtered.agg(
         F.coalesce(F.sum("arr"), F.lit(0).cast(T.LongType())).alias("total_arr"),
         F.coalesce(F.avg("health_score"), F.lit(0.0)).alias("avg_health_score"),
-        F.coalesce(F.count(F.when(F.col("churn_risk_band") == "High", 1)) * 100.0 / n, F.lit(0.0))
+        F.coalesce(F.try_divide(F.count(F.when(F.col("churn_risk_band") == "High", 1)) * 100.0, n), F.lit(0.0))
         .cast(T.DoubleType())
         .alias("pct_high_risk"),
         F.coalesce(F.sum(F.when(_at_risk(), F.col("arr"))), F.lit(0).cast(T.LongType())).alias("arr_at_risk"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accountpulse.functions import leading_date, text_at_or_after, window_start
-from accountpulse.sources.storage import ensure_layers, table_location
+from accountpulse.sources.storage import ensure_layers, read_or_empty, table_location
 
 CONTRIB_SCHEMA = (
     "account_id string, user_id string, events bigint, minutes_sum bigint, minutes_cnt bigint, "
@@ -44,13 +44,10 @@ class DailyUsageStore:
         self.log_path = f"{base}/_slices"
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:  # nothing stored yet
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, path, schema)
 
-    def merged_slices(self) -> set[int]:
-        return {r["slice_id"] for r in self._read(self.log_path, LOG_SCHEMA).select("slice_id").collect()}
+    def is_merged(self, slice_id: int) -> bool:
+        return not self._read(self.log_path, LOG_SCHEMA).filter(F.col("slice_id") == slice_id).isEmpty()
 
     def daily(self) -> DataFrame:
         """The stored table, columns as in account_usage_daily."""
@@ -60,7 +57,7 @@ class DailyUsageStore:
 
     def merge(self, events: DataFrame, slice_id: int, as_of: str | dt.date | None = None, days: int | None = None) -> bool:
         """Upsert one slice of raw events; returns False when the slice was already merged."""
-        if slice_id in self.merged_slices():
+        if self.is_merged(slice_id):
             return False
         cols = events.select("event_time", "account_id", "user_id", "session_minutes")
         if days is not None:
@@ -76,7 +73,7 @@ class DailyUsageStore:
         ).withColumn("slice_id", F.lit(slice_id).cast(T.LongType()))
         (
             contrib.select("account_id", "user_id", "events", "minutes_sum", "minutes_cnt", "event_date", "slice_id")
-            .repartition("event_date")  # one file per touched day rather than one per task and day
+            .hint("rebalance", "event_date")  # few files per touched day; a large day is split over tasks
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "slice_id").parquet(self.contrib_path)
         )
@@ -95,7 +92,7 @@ class DailyUsageStore:
             )
             (
                 recomputed.select("account_id", "daily_events", "daily_active_users", "daily_session_minutes", "event_date")
-                .repartition("event_date")
+                .hint("rebalance", "event_date")
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date").parquet(self.daily_path)
             )

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from accountpulse.functions import valid_timestamp
 from accountpulse.sources.schemas import DATE_COLUMNS, RAW_SCHEMAS, TIME_COLUMNS
-from accountpulse.sources.storage import ensure_layers, read_table, write_table
+from accountpulse.sources.storage import ensure_layers, read_table, row_counts, write_table
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -40,7 +40,7 @@ def _bad_time(df: DataFrame, col: str) -> Column:
 def reject_reason(df: DataFrame, name: str) -> Column:
     """Why a row of raw table ``name`` is rejected, or null when it loads."""
     ident = F.col(_id_column(name))
-    rules: list[tuple[Column, str]] = [(ident.isNull() | (F.trim(ident) == ""), f"missing {_id_column(name)}")]
+    rules: list[tuple[Column, str]] = [(ident.isNull() | ident.rlike(r"^\s*$"), f"missing {_id_column(name)}")]
     rules += [(_bad_date(df, c), f"unreadable {c}") for c in DATE_COLUMNS[name]]
     if name == "product_events":
         rules.append((F.col("event_time").isNull(), "missing event_time"))
@@ -68,8 +68,8 @@ def bronze_ingest(tables: dict[str, DataFrame]) -> DataFrame:
 
     Creates the bronze, silver and gold layers if missing. Each table is
     replaced in full, so a rerun on the same inputs leaves identical tables.
-    Returns (table_name, rows_read, rows_loaded, rows_rejected), counted on the
-    tables as written.
+    Returns (table_name, rows_read, rows_loaded, rows_rejected): rows read are
+    counted on the inputs, the others on the tables as written.
     """
     spark = next(iter(tables.values())).sparkSession
     ensure_layers(spark)
@@ -92,9 +92,8 @@ def bronze_ingest(tables: dict[str, DataFrame]) -> DataFrame:
     report = loaded_counts.join(quarantine, "table_name", "left").select(
         "table_name", "rows_loaded", F.coalesce("rows_rejected", zero).alias("rows_rejected")
     )
-    return report.select(
-        "table_name", (F.col("rows_loaded") + F.col("rows_rejected")).alias("rows_read"), "rows_loaded", "rows_rejected"
-    )
+    read = row_counts(tables).withColumnRenamed("row_count", "rows_read")
+    return read.join(report, "table_name").select("table_name", "rows_read", "rows_loaded", "rows_rejected")
 
 
 def _long_form(row: DataFrame, table: str, names: list[str]) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = {
     "bronze": "Raw exports as loaded, under declared schemas",
@@ -75,6 +77,16 @@ def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(spark, layer, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Parquet files under ``path``, or no rows if the path doesn't exist yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def drop_table(spark: SparkSession, layer: str, name: str) -> None:
     """Drop table ``layer.name`` if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")

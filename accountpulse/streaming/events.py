@@ -22,7 +22,7 @@ from accountpulse.functions import leading_date, round_half_up_ratio, valid_time
 from accountpulse.operators import scoring, signals
 from accountpulse.plans.usage_merge import DailyUsageStore
 from accountpulse.sources.schemas import PRODUCT_EVENTS, SUPPORT_TICKETS
-from accountpulse.sources.storage import ensure_layers, storage_root, table_location, write_table
+from accountpulse.sources.storage import ensure_layers, read_or_empty, storage_root, table_location, write_table
 
 EVENT_COLUMNS = [f.name for f in PRODUCT_EVENTS.fields]
 
@@ -63,10 +63,7 @@ class EventIngest:
         self.quarantine_path = table_location(spark, "bronze", f"{name}_quarantine")
 
     def _earlier_ids(self, batch_id: int) -> DataFrame:
-        try:
-            stored = self.spark.read.schema("event_id string, batch_id bigint").parquet(self.accepted_path)
-        except Exception:  # first batch: nothing stored yet
-            return self.spark.createDataFrame([], "event_id string")
+        stored = read_or_empty(self.spark, self.accepted_path, "event_id string, batch_id bigint")
         return stored.filter(F.col("batch_id") < batch_id).select("event_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -155,10 +152,7 @@ class HealthStream:
 
     def _adoption(self) -> DataFrame:
         schema = "account_id string, event_date date, feature_name string, events bigint, minutes_sum bigint, minutes_cnt bigint"
-        try:
-            days = self.spark.read.schema(schema).parquet(self.events_path)
-        except Exception:
-            days = self.spark.createDataFrame([], schema)
+        days = read_or_empty(self.spark, self.events_path, schema)
         first = dt.date.fromisoformat(window_start(self.as_of, 30))
         return days.filter(F.col("event_date") >= F.lit(first)).groupBy("account_id").agg(
             F.countDistinct("feature_name").alias("adopted_features_30d"),
@@ -167,10 +161,7 @@ class HealthStream:
         )
 
     def _tickets(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(SUPPORT_TICKETS).parquet(self.tickets_path)
-        except Exception:
-            return self.spark.createDataFrame([], SUPPORT_TICKETS)
+        return read_or_empty(self.spark, self.tickets_path, SUPPORT_TICKETS)
 
     def refresh(self) -> None:
         features = scoring.account_features(
