@@ -34,7 +34,8 @@ def _places(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     if len(hashes) < PASSAGE:
         return np.zeros(0, dtype=np.int64)
     windows = sliding_window_view(gram_hashes(hashes, GRAM), _REACH + 1)
-    places = np.arange(len(windows)) + windows.argmin(axis=1)
+    least = [windows[i : i + 32_768].argmin(axis=1) for i in range(0, len(windows), 32_768)]  # argmin copies the windows
+    places = np.arange(len(windows)) + np.concatenate(least)
     return np.unique(places[owners[: len(windows)] == owners[PASSAGE - 1 :]])
 
 
