@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountpulse.llm.components import connected_components
-from accountpulse.llm.words import SPACED, gram_hashes, mix, small_batches, split_words
+from accountpulse.llm.words import SPACED, gram_hashes, mix, small_batches, split_words, take_runs
 
 SHINGLE = 5
 _SHARD_ENTRIES = 2_000_000
@@ -299,30 +299,40 @@ def _may_link(pairs: DataFrame) -> DataFrame:
 def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets which similar pairs connect, without listing all pairs.
 
-    A set is compared with all others unless it already belongs to the largest
-    component; pairs within one component need no comparison.
+    A list of owners for each shingle gives what a set shares with all others at
+    once. A set is not tested if it already belongs to the largest component, for
+    all sets outside that component are.
     """
     sizes = np.array([len(x) for x in sets])
     starts = np.append(0, np.cumsum(sizes))
-    flat = np.concatenate(sets)
-    buckets = sketches(flat, starts).astype(np.int16)
-    component, tested, links = np.arange(len(sets)), np.zeros(len(sets), dtype=bool), []
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[np.argsort(codes, kind="stable")]
+    counts = np.bincount(codes, minlength=len(values))
+    firsts = np.cumsum(counts) - counts
+    component, members = np.arange(len(sets)), {i: [i] for i in range(len(sets))}
+    tested, largest, links = np.zeros(len(sets), dtype=bool), 0, []
     while True:
-        left = np.flatnonzero(~tested & (component != np.bincount(component).argmax()))
-        if not len(left):
+        left = np.flatnonzero(~tested & (component != largest)).tolist()
+        if not left:
             return links
-        one = int(left[0])
-        tested[one] = True
-        near = (component != component[one]) & (4 * np.minimum(sizes, sizes[one]) >= 3 * np.maximum(sizes, sizes[one]))
-        near = np.flatnonzero(near)
-        near = near[7 * np.abs(buckets[near] - buckets[one]).sum(axis=1) <= sizes[near] + sizes[one]]
-        for other in near.tolist():
-            if component[other] == component[one]:
+        for one in left:
+            if component[one] == largest:
                 continue
-            shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            if 4 * shared >= 3 * (sizes[one] + sizes[other] - shared):
+            tested[one] = True
+            held = codes[starts[one] : starts[one + 1]]
+            held = held[counts[held] > 1]
+            others, shared = np.unique(take_runs(owners, firsts[held], counts[held]), return_counts=True)
+            similar = others[4 * shared >= 3 * (sizes[others] + sizes[one] - shared)]
+            for other in similar[np.unique(component[similar], return_index=True)[1]].tolist():
+                mine, label = int(component[one]), int(component[other])
+                if label == mine:
+                    continue
                 links.append((one, other))
-                component[component == component[other]] = component[one]
+                kept, gone = (mine, label) if len(members[mine]) >= len(members[label]) else (label, mine)
+                component[members[gone]] = kept
+                members[kept] += members.pop(gone)
+                if len(members[kept]) > len(members[largest] if largest in members else ()):
+                    largest = kept
 
 
 def _verified(texts: DataFrame, labels: DataFrame) -> DataFrame:
