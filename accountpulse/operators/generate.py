@@ -1,266 +1,252 @@
-"""Distributed generation of correlated synthetic bronze tables.
-
-Every random draw is a pure function of (seed, column tag, row key), taken
-from a 64-bit hash, so the output is the same for any partitioning and any
-cluster size, and each executor generates its own rows: accounts come from
-``spark.range``, seats, days, events and tickets from ``explode(sequence(...))``
-on the rows that own them. A hidden Beta(1.5, 4) risk per account correlates
-all five tables (riskier accounts log in less, skip more days, pay late and
-file more severe tickets) and is dropped before writing.
-
-Draws: uniforms from the hash; exponentials by inversion; normals by
-Box-Muller; Beta(1.5, 4) as a ratio of gammas (Gamma(4) as a sum of four
-exponentials, Gamma(1.5) as an exponential plus half a squared normal);
-Poisson counts by a rounded normal approximation (the daily event rates are
-large enough for it).
+"""Synthetic raw tables of any size for load tests and demos, with the links between tables that real ones have.
+
+Every draw is a hash of the seed, a tag and the row's own numbers, so any cluster
+generates the same rows, and an account's properties can be computed wherever its
+number is known, without a join. Each account has a hidden strain between 0 and 1,
+the second smallest of six uniform draws. It puts the account into a phase
+(steady, drifting or leaving), and the phase sets how its people and contract
+behave. A sixth of the accounts have no users and therefore no events.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Category lists and weights of the generated tables, with the plan parameters:
-# ARR range, seat range and mean events per active day.
-SEGMENTS = (("Enterprise", 0.15), ("Mid-Market", 0.30), ("SMB", 0.35), ("Startup", 0.20))
-REGIONS = (("AMER", 0.50), ("EMEA", 0.25), ("APAC", 0.18), ("LATAM", 0.07))
+# Values of the raw exports.
+SEGMENTS = ("Enterprise", "Mid-Market", "SMB", "Startup")
+REGIONS = ("AMER", "EMEA", "APAC", "LATAM")
 INDUSTRIES = ("Fintech", "Healthcare", "E-Commerce", "Logistics", "Media", "EdTech", "HR Tech")
-PLANS = {
-    "Starter": ((5_000, 30_000), (1, 5), 5),
-    "Growth": ((30_000, 120_000), (5, 30), 20),
-    "Professional": ((120_000, 500_000), (20, 100), 60),
-    "Enterprise": ((500_000, 2_000_000), (80, 500), 120),
-}
-# Plan shares within each segment, in the plan order above.
-PLAN_SHARES = {
-    "Enterprise": (0.0, 0.0, 0.2, 0.8),
-    "Mid-Market": (0.0, 0.1, 0.6, 0.3),
-    "SMB": (0.3, 0.5, 0.2, 0.0),
-    "Startup": (0.6, 0.3, 0.1, 0.0),
-}
+PLANS = ("Starter", "Growth", "Professional", "Enterprise")
+ROLES = ("Admin", "Power User", "Standard User", "Viewer")
 EVENT_TYPES = ("login", "report_view", "export", "api_call", "dashboard_view", "integration_setup",
                "alert_config", "user_invite", "data_upload", "search")
 FEATURES = ("Analytics", "Reporting", "Integrations", "Alerts", "Data Import", "API Access",
             "Admin Console", "Collaboration")
-DEVICES = (("Desktop", 0.65), ("Mobile", 0.25), ("Tablet", 0.10))
-ROLES = ("Admin", "Power User", "Standard User", "Viewer")
+DEVICES = ("Desktop", "Mobile", "Tablet")
+SEVERITIES = ("P1", "P2", "P3", "P4")
 CATEGORIES = ("Billing", "Feature Request", "Bug", "Onboarding", "Performance", "Access")
-MANAGERS = 8
+TICKET_STATUSES = ("Open", "In Progress", "Resolved", "Closed")
+CONTRACTS = ("Active", "At Risk", "Churned")
+PAYMENTS = ("Current", "Overdue", "Failed")
+
+SEAT_PRICE = 2400  # mean dollars a year
+SEATS = (3, 12, 45, 160)  # median by plan
+UNSEATED = 1 / 6
+EVENTS_PER_SEAT = 0.6  # on a day with events
+
+
+@dataclass(frozen=True)
+class Phase:
+    """How accounts of one phase behave; weights follow the order of the value lists."""
+
+    below: float  # strain
+    busy_days: float
+    login_gap: float  # mean days since the last login
+    features: int
+    contracts: tuple[float, ...]
+    payments: tuple[float, ...]
+    severities: tuple[float, ...]
+    ratings: tuple[float, ...]  # satisfaction 1 to 5
+    answered: float
+
+
+PHASES = (
+    Phase(0.35, 0.85, 3, 8, (97, 3, 0), (96, 4, 0), (2, 10, 45, 43), (1, 3, 11, 40, 45), 0.6),
+    Phase(0.60, 0.55, 14, 5, (70, 28, 2), (80, 17, 3), (6, 19, 45, 30), (6, 14, 30, 32, 18), 0.5),
+    Phase(1.01, 0.20, 45, 2, (25, 50, 25), (50, 32, 18), (16, 29, 37, 18), (26, 31, 25, 13, 5), 0.35),
+)
+
+
+class Account:
+    """Properties of the account with a given number, as columns."""
+
+    def __init__(self, number: Column, seed: int):
+        self.number, self.seed = number, seed
+        self.id = F.format_string("ACC-%07d", number)
+        self.strain = F.sort_array(F.array(*[self.draw(f"strain {i}") for i in range(6)]))[1]
+        self.plan = pick(self.draw("plan"), range(len(PLANS)), (30, 35, 22, 13))
+        spread = F.exp(0.5 * normal(self.draw("size"), self.draw("size angle")))
+        seats = F.ceil(F.element_at(F.array(*map(F.lit, SEATS)), self.plan + 1) * spread)
+        self.size = F.least(F.lit(999), seats).cast("int")
+        self.seats = F.when(self.draw("seated") < UNSEATED, 0).otherwise(self.size)
+        self.arr = F.round(self.size * SEAT_PRICE * (0.7 + 0.6 * self.draw("discount"))).cast("long")
 
-_TWO53 = float(2**53)
+    def draw(self, tag: str, *keys: Column) -> Column:
+        return uniform(self.seed, tag, self.number, *keys)
 
 
-class Draws:
-    """Hash-based random draws keyed by row columns."""
+def uniform(seed: int, tag: str, *keys: Column) -> Column:
+    """A draw between 0 and 1, both excluded."""
+    return (F.pmod(F.xxhash64(F.lit(seed), F.lit(tag), *keys), F.lit(1 << 52)) + F.lit(0.5)) / float(1 << 52)
 
-    def __init__(self, seed: int):
-        self.seed = seed
 
-    def u(self, tag: str, *keys: Column) -> Column:
-        """Uniform in (0, 1)."""
-        h = F.xxhash64(F.lit(self.seed), F.lit(tag), *keys)
-        return (F.pmod(h, F.lit(2**53)).cast(T.DoubleType()) + 0.5) / _TWO53
+def normal(radius: Column, angle: Column) -> Column:
+    return F.sqrt(-2 * F.log(radius)) * F.cos(2 * math.pi * angle)
 
-    def exp(self, tag: str, mean: Column | float, *keys: Column) -> Column:
-        return -F.log(self.u(tag, *keys)) * mean
 
-    def normal(self, tag: str, *keys: Column) -> Column:
-        return F.sqrt(-2.0 * F.log(self.u(tag + ".a", *keys))) * F.cos(2 * math.pi * self.u(tag + ".b", *keys))
+def poisson(mean: Column, draw: Column, angle: Column) -> Column:
+    """Exact by inversion up to a mean of 16, a rounded normal draw beyond."""
 
-    def beta_15_4(self, tag: str, *keys: Column) -> Column:
-        g4 = sum((-F.log(self.u(f"{tag}.y{i}", *keys)) for i in range(4)), F.lit(0.0))
-        z = self.normal(f"{tag}.z", *keys)
-        g15 = -F.log(self.u(f"{tag}.x", *keys)) + z * z * 0.5
-        return g15 / (g15 + g4)
+    def step(state: Column, k: Column) -> Column:
+        chance = state["chance"] * mean / k
+        return F.struct(
+            chance.alias("chance"), (state["total"] + chance).alias("total"),
+            (state["count"] + (draw > state["total"]).cast("int")).alias("count"),
+        )
 
-    def poisson(self, tag: str, mean: Column, *keys: Column) -> Column:
-        approx = F.floor(mean + F.sqrt(mean) * self.normal(tag, *keys) + 0.5)
-        return F.greatest(F.lit(0), approx).cast(T.IntegerType())
+    none = F.exp(-mean)
+    start = F.struct(none.alias("chance"), none.alias("total"), F.lit(0).alias("count"))
+    exact = F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, step, lambda state: state["count"])
+    return F.when(mean <= 16, exact).otherwise(F.round(mean + F.sqrt(mean) * normal(draw, angle)).cast("int"))
 
-    def choice(self, tag: str, options, *keys: Column) -> Column:
-        """Weighted (list of (value, weight)) or uniform (list of values) categorical draw."""
-        pairs = options if isinstance(options[0], tuple) else [(o, 1.0) for o in options]
-        total = sum(w for _, w in pairs)
-        u = self.u(tag, *keys) * total
-        expr, acc = None, 0.0
-        for value, w in pairs[:-1]:
-            acc += w
-            expr = F.when(u < acc, value) if expr is None else expr.when(u < acc, value)
-        return expr.otherwise(pairs[-1][0]) if expr is not None else F.lit(pairs[-1][0])
+
+def pick(draw: Column, values, weights=None) -> Column:
+    """One of ``values``, with the given weights or all alike."""
+    weights = weights or [1] * len(values)
+    chosen, passed = F.lit(values[-1]), sum(weights)
+    for value, weight in zip(reversed(values[:-1]), reversed(weights[1:]), strict=True):
+        passed -= weight
+        chosen = F.when(draw * sum(weights) < passed, F.lit(value)).otherwise(chosen)
+    return chosen
+
+
+def by_phase(strain: Column, value) -> Column:
+    """``value(phase)`` for the phase that the strain belongs to."""
+    chosen = F.lit(None)
+    for phase in reversed(PHASES):
+        result = value(phase)
+        chosen = F.when(strain < phase.below, result if isinstance(result, Column) else F.lit(result)).otherwise(chosen)
+    return chosen
+
+
+def _time(day: Column, second: Column) -> Column:
+    parts = (F.floor(second / 3600), F.floor(second / 60) % 60, F.floor(second) % 60)
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.format_string("T%02d:%02d:%02d", *parts))
 
 
 def generate_accounts(spark: SparkSession, n: int, as_of: dt.date, seed: int = 42) -> DataFrame:
-    """``n`` accounts with the hidden ``_risk`` column (dropped before writing)."""
-    d = Draws(seed)
-    k = F.col("id")
-    base = spark.range(1, n + 1).withColumn("_risk", d.beta_15_4("risk", k))
-    seg = d.choice("segment", SEGMENTS, k)
-    base = base.withColumn("segment", seg)
-    plan = None
-    for segment, shares in PLAN_SHARES.items():
-        pick = d.choice("plan", list(zip(PLANS, [s + 1e-12 for s in shares])), k)
-        plan = F.when(F.col("segment") == segment, pick) if plan is None else plan.when(F.col("segment") == segment, pick)
-    base = base.withColumn("plan_tier", plan)
-    lo = _by_plan({p: v[0][0] for p, v in PLANS.items()})
-    hi = _by_plan({p: v[0][1] for p, v in PLANS.items()})
-    arr = F.round((lo + d.u("arr", k) * (hi - lo)) * (1 - F.col("_risk") * 0.2)).cast(T.LongType())
-    renewal_days = F.greatest(F.lit(7), F.floor((10 + d.u("renewal", k) * 355) * (1 - F.col("_risk") * 0.5))).cast("int")
-    start_days = (180 + F.floor(d.u("start", k) * 915)).cast("int")
-    return base.select(
-        F.format_string("ACC-%07d", k).alias("account_id"),
-        F.format_string("%s Co %d", d.choice("name", INDUSTRIES, k), k).alias("account_name"),
-        "segment",
-        d.choice("region", REGIONS, k).alias("region"),
-        d.choice("industry", INDUSTRIES, k).alias("industry"),
-        arr.alias("arr"),
-        "plan_tier",
-        F.date_format(F.date_sub(F.lit(as_of), start_days), "yyyy-MM-dd").alias("start_date"),
-        F.date_format(F.date_add(F.lit(as_of), renewal_days), "yyyy-MM-dd").alias("renewal_date"),
-        F.format_string("CSM-%d", F.pmod(F.xxhash64(F.lit(seed), k), F.lit(MANAGERS))).alias("csm_name"),
-        F.col("id").alias("_n"),
-        "_risk",
+    """``n`` accounts; small companies buy small plans."""
+    a = Account(F.col("id"), seed)
+    segments = [pick(a.draw("segment"), SEGMENTS, w) for w in ((1, 4, 35, 60), (3, 25, 52, 20), (25, 55, 18, 2), (80, 18, 1, 1))]
+    return spark.range(1, n + 1).select(
+        a.id.alias("account_id"),
+        F.concat_ws(" ", pick(a.draw("name"), INDUSTRIES), F.lit("Customer"), "id").alias("account_name"),
+        F.element_at(F.array(*segments), a.plan + 1).alias("segment"),
+        pick(a.draw("region"), REGIONS, (45, 30, 17, 8)).alias("region"),
+        pick(a.draw("industry"), INDUSTRIES).alias("industry"),
+        a.arr.alias("arr"),
+        F.element_at(F.array(*map(F.lit, PLANS)), a.plan + 1).alias("plan_tier"),
+        F.date_sub(F.lit(as_of), (30 + a.draw("start") * 1500).cast("int")).cast("string").alias("start_date"),
+        _renewal(a, as_of).alias("renewal_date"),
+        F.format_string("Manager %02d", F.ceil(a.draw("manager") * 12)).alias("csm_name"),
     )
 
 
-def _by_plan(values: dict) -> Column:
-    expr = None
-    for plan, v in values.items():
-        expr = F.when(F.col("plan_tier") == plan, F.lit(v)) if expr is None else expr.when(F.col("plan_tier") == plan, F.lit(v))
-    return expr
-
-
-def generate_users(accounts: DataFrame, as_of: dt.date, seed: int = 42) -> DataFrame:
-    """Seats per account by plan; login recency grows with risk."""
-    d = Draws(seed)
-    lo = _by_plan({p: v[1][0] for p, v in PLANS.items()})
-    hi = _by_plan({p: v[1][1] for p, v in PLANS.items()})
-    seats = (lo + F.floor(d.u("seats", F.col("_n")) * (hi - lo + 1))).cast("int")
-    rows = accounts.select("account_id", "_n", "_risk", F.explode(F.sequence(F.lit(1), seats)).alias("_seat"))
-    key = [F.col("_n"), F.col("_seat")]
-    login_days = F.least(F.lit(90), F.floor(d.exp("login", F.col("_risk") * 60 + 5, *key))).cast("int")
-    created_days = (1 + F.floor(d.u("created", *key) * 729)).cast("int")
-    ts = "yyyy-MM-dd'T'HH:mm:ss"
-    return rows.select(
-        F.format_string("USR-%05d%04d", F.col("_n"), F.col("_seat")).alias("user_id"),
-        "account_id",
-        d.choice("role", list(zip(ROLES, (0.10, 0.20, 0.55, 0.25))), *key).alias("user_role"),
-        F.date_format(F.timestamp_seconds(F.unix_timestamp(F.lit(as_of).cast("timestamp")) - created_days * 86400), ts).alias("created_at"),
-        F.date_format(F.timestamp_seconds(F.unix_timestamp(F.lit(as_of).cast("timestamp")) - login_days * 86400 + 36000), ts).alias("last_login_at"),
-        (d.u("admin", *key) < F.greatest(F.lit(0.05), 0.15 - F.col("_risk") * 0.10)).alias("is_admin"),
-        F.col("_seat"),
-        F.col("_n"),
+def _renewal(a: Account, as_of: dt.date) -> Column:
+    return F.date_add(F.lit(as_of), (a.draw("renewal") * 365).cast("int")).cast("string")
+
+
+def generate_users(spark: SparkSession, n: int, as_of: dt.date, seed: int = 42, total: int | None = None) -> DataFrame:
+    """The seats of all accounts, or of a random part of the accounts that holds about ``total`` seats."""
+    a = Account(F.col("id"), seed)
+    seated = spark.range(1, n + 1).withColumn("seats", a.seats).where("seats > 0")
+    if total is not None:
+        every = seated.agg(F.sum("seats")).first()[0] or 1
+        seated = seated.where(a.draw("has users") * every < total)
+    users = seated.withColumn("seat", F.explode(F.sequence(F.lit(1), "seats")))
+    draw = lambda tag: a.draw(tag, F.col("seat"))
+    gap = -F.log(draw("login")) * by_phase(a.strain, lambda phase: phase.login_gap)
+    last_login = _time(F.date_sub(F.lit(as_of), gap.cast("int")), draw("login second") * 86400)
+    role = pick(draw("role"), ROLES, (8, 17, 50, 25))
+    return users.select(
+        _user_id(F.col("id"), F.col("seat")).alias("user_id"),
+        a.id.alias("account_id"),
+        role.alias("user_role"),
+        _time(F.date_sub(F.lit(as_of), (draw("created") * 900).cast("int") + 1), draw("created second") * 86400).alias("created_at"),
+        F.when(draw("never") > 0.03, last_login).alias("last_login_at"),
+        (draw("admin") < F.when(role == "Admin", 0.9).otherwise(0.02)).alias("is_admin"),
     )
 
 
-def generate_events(accounts: DataFrame, users: DataFrame, as_of: dt.date, days: int = 90, seed: int = 42) -> DataFrame:
-    """Daily event bursts per account over the trailing ``days``; riskier accounts skip more days and do less."""
-    d = Draws(seed)
-    seats = users.groupBy("_n").agg(F.max("_seat").alias("_seats"))
-    rate = _by_plan({p: v[2] for p, v in PLANS.items()})
-    acc = accounts.join(seats, "_n").withColumn("_mean", F.floor(rate * (1 - F.col("_risk") * 0.75)))
-    day_rows = acc.select(
-        "account_id", "_n", "_risk", "_seats", "_mean", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_back")
-    )
-    dk = [F.col("_n"), F.col("_back")]
-    active = day_rows.filter(d.u("skip", *dk) >= F.col("_risk") * 0.4 + 0.05)
-    counted = active.withColumn("_count", d.poisson("count", F.col("_mean"), *dk)).filter(F.col("_count") > 0)
-    ev = counted.select("*", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_i"))
-    ek = [F.col("_n"), F.col("_back"), F.col("_i")]
-    n_features = F.greatest(F.lit(2), F.floor((1 - F.col("_risk") * 0.5) * 8)).cast("int")
-    feature_idx = F.floor(d.u("feature", *ek) * n_features).cast("int") + 1
-    hour = (7 + F.floor(d.u("hour", *ek) * 15)).cast("int")
-    seat = (1 + F.floor(d.u("user", *ek) * F.col("_seats"))).cast("int")
-    event_ts = F.timestamp_seconds(
-        F.unix_timestamp(F.date_sub(F.lit(as_of), F.col("_back")).cast("timestamp")) + hour * 3600
-    )
-    return ev.select(
-        F.format_string("EVT-%07d-%03d-%05d", F.col("_n"), F.col("_back"), F.col("_i")).alias("event_id"),
-        F.date_format(event_ts, "yyyy-MM-dd'T'HH:mm:ss").alias("event_time"),
-        "account_id",
-        F.format_string("USR-%05d%04d", F.col("_n"), seat).alias("user_id"),
-        d.choice("type", EVENT_TYPES, *ek).alias("event_type"),
-        F.element_at(F.array(*[F.lit(f) for f in FEATURES]), feature_idx).alias("feature_name"),
-        F.greatest(F.lit(1), F.floor(d.exp("minutes", (1 - F.col("_risk") * 0.5) * 8, *ek))).cast(T.LongType()).alias("session_minutes"),
-        d.choice("device", DEVICES, *ek).alias("device_type"),
+def _user_id(number: Column, seat: Column) -> Column:
+    return F.format_string("USR-%09d", number * 1000 + seat)
+
+
+def generate_events(spark: SparkSession, n: int, as_of: dt.date, days: int = 90, seed: int = 42) -> DataFrame:
+    """Events of the last ``days`` days; the phase sets on how many days an account is busy and what it uses."""
+    a = Account(F.col("id"), seed)
+    accounts = spark.range(1, n + 1).select("id", a.seats.alias("seats"), a.strain.alias("strain")).where("seats > 0")
+    dated = accounts.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    busy = dated.where(a.draw("busy", F.col("back")) < by_phase(F.col("strain"), lambda phase: phase.busy_days))
+    count = poisson(F.col("seats") * EVENTS_PER_SEAT, a.draw("events", F.col("back")), a.draw("events angle", F.col("back")))
+    events = busy.withColumn("count", count).where("count > 0").withColumn("nth", F.explode(F.sequence(F.lit(1), "count")))
+    draw = lambda tag: a.draw(tag, F.col("back"), F.col("nth"))
+    used = by_phase(F.col("strain"), lambda phase: pick(draw("feature"), FEATURES[: phase.features]))
+    key = F.md5(F.concat_ws(" ", F.lit(seed), "id", "back", "nth"))
+    return events.select(
+        F.regexp_replace(key, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-").alias("event_id"),
+        _time(F.date_sub(F.lit(as_of), F.col("back")), draw("second") * 86400).alias("event_time"),
+        a.id.alias("account_id"),
+        _user_id(F.col("id"), F.ceil(draw("user") * F.col("seats"))).alias("user_id"),
+        pick(draw("type"), EVENT_TYPES).alias("event_type"),
+        used.alias("feature_name"),
+        F.ceil(F.exp(1.5 + 0.8 * normal(draw("minutes"), draw("minutes angle")))).cast("long").alias("session_minutes"),
+        pick(draw("device"), DEVICES, (70, 22, 8)).alias("device_type"),
     )
 
 
-def generate_subscriptions(accounts: DataFrame, seed: int = 42) -> DataFrame:
-    """One contract per account; statuses worsen with risk; MRR is ARR / 12."""
-    d = Draws(seed)
-    k = F.col("_n")
-    r = F.col("_risk")
-    u1, u2 = d.u("contract", k), d.u("payment", k)
-    contract = (
-        F.when(r > 0.7, F.when(u1 < 0.3, "Active").when(u1 < 0.8, "At Risk").otherwise("Churned"))
-        .when(r > 0.4, F.when(u1 < 0.7, "Active").otherwise("At Risk"))
-        .otherwise("Active")
-    )
-    payment = (
-        F.when(r > 0.7, F.when(u2 < 0.4, "Current").when(u2 < 0.8, "Overdue").otherwise("Failed"))
-        .when(r > 0.4, F.when(u2 < 0.8, "Current").otherwise("Overdue"))
-        .otherwise("Current")
-    )
-    return accounts.select(
-        F.concat(F.lit("SUB-"), F.col("account_id")).alias("subscription_id"),
-        "account_id", "plan_tier",
-        F.round(F.col("arr") / 12).cast(T.LongType()).alias("mrr"),
-        contract.alias("contract_status"),
-        "renewal_date",
-        payment.alias("payment_status"),
+def generate_subscriptions(spark: SparkSession, n: int, as_of: dt.date, seed: int = 42) -> DataFrame:
+    """One contract for each account."""
+    a = Account(F.col("id"), seed)
+    return spark.range(1, n + 1).select(
+        F.concat(F.lit("SUB-"), a.id).alias("subscription_id"),
+        a.id.alias("account_id"),
+        F.element_at(F.array(*map(F.lit, PLANS)), a.plan + 1).alias("plan_tier"),
+        F.round(a.arr / 12).cast("long").alias("mrr"),
+        by_phase(a.strain, lambda phase: pick(a.draw("contract"), CONTRACTS, phase.contracts)).alias("contract_status"),
+        _renewal(a, as_of).alias("renewal_date"),
+        by_phase(a.strain, lambda phase: pick(a.draw("payment"), PAYMENTS, phase.payments)).alias("payment_status"),
     )
 
 
-def generate_tickets(accounts: DataFrame, as_of: dt.date, per_account: float = 24.0, seed: int = 42) -> DataFrame:
-    """Tickets per account in the 89 days before ``as_of``; riskier accounts file more and worse tickets."""
-    d = Draws(seed)
-    k = F.col("_n")
-    r = F.col("_risk")
-    mean = (1 + r * 4) * (per_account / 3.0)
-    counted = accounts.withColumn("_count", d.poisson("tickets", mean, k)).filter(F.col("_count") > 0)
-    rows = counted.select("*", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_t"))
-    tk = [F.col("_n"), F.col("_t")]
-    u = d.u("severity", *tk)
-    p1, p2, p3 = r * 0.15 + 0.02, r * 0.20 + 0.10, 0.50 - r * 0.10
-    severity = F.when(u < p1, "P1").when(u < p1 + p2, "P2").when(u < p1 + p2 + p3, "P3").otherwise("P4")
-    base = F.when(severity == "P1", 4).when(severity == "P2", 12).when(severity == "P3", 48).otherwise(120)
-    hours = F.greatest(F.lit(1), F.floor(d.exp("hours", base * (r * 2 + 1), *tk))).cast(T.LongType())
-    csat_raw = F.least(F.lit(5), F.greatest(F.lit(1), F.floor(d.normal("csat", *tk) * 0.8 + 4.2 - r * 2)))
-    csat = F.when(d.u("answered", *tk) >= r * 0.4 + 0.3, csat_raw.cast(T.DoubleType()))
-    us = d.u("status", *tk)
-    status = (
-        F.when(us < r * 0.10 + 0.05, "Open").when(us < r * 0.10 + 0.15, "In Progress")
-        .when(us < r * 0.10 + 0.60, "Resolved").otherwise("Closed")
-    )
-    back = (1 + F.floor(d.u("created", *tk) * 89)).cast("int")
-    created = F.timestamp_seconds(
-        F.unix_timestamp(F.date_sub(F.lit(as_of), back).cast("timestamp")) + F.floor(d.u("second", *tk) * 86400).cast("long")
-    )
-    return rows.select(
-        F.format_string("TKT-%05d%04d", F.col("_n"), F.col("_t")).alias("ticket_id"),
-        "account_id",
-        F.date_format(created, "yyyy-MM-dd'T'HH:mm:ss").alias("created_at"),
-        severity.alias("severity"),
-        d.choice("category", CATEGORIES, *tk).alias("category"),
-        hours.alias("resolution_hours"),
-        csat.alias("csat_score"),
-        status.alias("status"),
+def generate_tickets(spark: SparkSession, n: int, as_of: dt.date, seed: int = 42, total: int | None = None) -> DataFrame:
+    """``total`` tickets (8 an account by default), each filed by the more strained of two random accounts."""
+    ticket = F.col("ticket")
+    draw = lambda tag: uniform(seed, tag, ticket)
+    drawn = spark.range(1, (8 * n if total is None else total) + 1).withColumnRenamed("id", "ticket")
+    pair = [F.ceil(draw(f"account {i}") * n) for i in range(2)]
+    rivals = [F.struct(Account(number, seed).strain.alias("strain"), number.alias("id")) for number in pair]
+    tickets = drawn.select("ticket", F.greatest(*rivals).alias("by")).select("ticket", "by.*")
+    severity = by_phase(F.col("strain"), lambda phase: pick(draw("severity"), SEVERITIES, phase.severities))
+    rating = by_phase(F.col("strain"), lambda phase: F.when(
+        draw("answered") < phase.answered, pick(draw("rating"), (1.0, 2.0, 3.0, 4.0, 5.0), phase.ratings)))
+    target = F.element_at(F.create_map(*[F.lit(x) for pair in zip(SEVERITIES, (6, 20, 60, 150), strict=True) for x in pair]), "severity")
+    return tickets.withColumn("severity", severity).select(
+        F.format_string("TKT-%09d", ticket).alias("ticket_id"),
+        F.format_string("ACC-%07d", "id").alias("account_id"),
+        _time(F.date_sub(F.lit(as_of), F.ceil(draw("day") * 89).cast("int")), draw("second") * 86400).alias("created_at"),
+        "severity",
+        pick(draw("category"), CATEGORIES).alias("category"),
+        F.ceil(-F.log(draw("hours")) * target).cast("long").alias("resolution_hours"),
+        rating.alias("csat_score"),
+        pick(draw("status"), TICKET_STATUSES, (9, 11, 45, 35)).alias("status"),
     )
 
 
-def generate_bronze(spark: SparkSession, n_accounts: int, as_of: str | dt.date, seed: int = 42) -> dict[str, DataFrame]:
-    """All five correlated tables for ``n_accounts`` accounts, as lazy DataFrames (hidden columns dropped)."""
+def generate_bronze(
+    spark: SparkSession, n_accounts: int, as_of: str | dt.date, seed: int = 42, users: int | None = None, tickets: int | None = None
+) -> dict[str, DataFrame]:
+    """All five raw tables for ``n_accounts`` accounts, with about ``users`` users and exactly ``tickets`` tickets if given."""
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
-    accounts = generate_accounts(spark, n_accounts, as_of, seed)
-    users = generate_users(accounts, as_of, seed)
     return {
-        "accounts": accounts.drop("_n", "_risk"),
-        "account_users": users.drop("_seat", "_n"),
-        "product_events": generate_events(accounts, users, as_of, seed=seed),
-        "subscriptions": generate_subscriptions(accounts, seed),
-        "support_tickets": generate_tickets(accounts, as_of, seed=seed),
+        "accounts": generate_accounts(spark, n_accounts, as_of, seed),
+        "account_users": generate_users(spark, n_accounts, as_of, seed, users),
+        "product_events": generate_events(spark, n_accounts, as_of, seed=seed),
+        "subscriptions": generate_subscriptions(spark, n_accounts, as_of, seed),
+        "support_tickets": generate_tickets(spark, n_accounts if n_accounts else 0, as_of, seed, tickets if n_accounts else 0),
     }
