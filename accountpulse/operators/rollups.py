@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from accountpulse.config import AT_RISK_BANDS, PLAN_ORDER
 from accountpulse.functions import round_half_up_ratio
-from accountpulse.operators.scoring import with_health_sql
 
 
 def _band_is(*bands: str) -> Column:
@@ -176,14 +175,14 @@ def risk_by_segment(health: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB check SQL for the rollups.
+# What the rollups return, as DuckDB SQL over a view ``health`` of the account health table.
 # ---------------------------------------------------------------------------
 
 def _r1(expr: str) -> str:
     return f"FLOOR(({expr}) * 10 + 0.5 + 1e-9) / 10"
 
 
-EXEC_KPIS_SQL = with_health_sql(f"""
+EXEC_KPIS_SQL = f"""
 SELECT COUNT(*) AS total_accounts, CAST(SUM(arr) AS BIGINT) AS total_arr,
        {_r1('AVG(health_score)')} AS avg_health_score,
        {_r1("100.0 * COUNT(*) FILTER (WHERE churn_risk_band = 'High') / COUNT(*)")} AS pct_high_risk,
@@ -191,9 +190,9 @@ SELECT COUNT(*) AS total_accounts, CAST(SUM(arr) AS BIGINT) AS total_arr,
        FLOOR(AVG(avg_csat_30d) * 100 + 0.5 + 1e-9) / 100 AS avg_csat,
        {_r1('AVG(active_users_30d)')} AS avg_active_users_30d
 FROM health
-""")
+"""
 
-RISK_SEGMENTS_SQL = with_health_sql(f"""
+RISK_SEGMENTS_SQL = f"""
 SELECT segment, plan_tier, region, COUNT(*) AS account_count, CAST(SUM(arr) AS BIGINT) AS total_arr,
        {_r1('AVG(health_score)')} AS avg_health_score,
        COUNT(*) FILTER (WHERE churn_risk_band = 'High') AS high_risk_count,
@@ -201,57 +200,57 @@ SELECT segment, plan_tier, region, COUNT(*) AS account_count, CAST(SUM(arr) AS B
        COUNT(*) FILTER (WHERE churn_risk_band = 'Low') AS low_risk_count,
        CAST(SUM(CASE WHEN churn_risk_band IN ('High', 'Medium') THEN arr ELSE 0 END) AS BIGINT) AS arr_at_risk
 FROM health GROUP BY segment, plan_tier, region
-""")
+"""
 
-BAND_PROFILE_SQL = with_health_sql(f"""
+BAND_PROFILE_SQL = f"""
 SELECT churn_risk_band, COUNT(*) AS accounts, {_r1('AVG(health_score)')} AS avg_score,
        CAST(SUM(arr) AS BIGINT) AS total_arr, FLOOR(AVG(avg_csat_30d) * 100 + 0.5 + 1e-9) / 100 AS avg_csat
 FROM health GROUP BY churn_risk_band ORDER BY avg_score, churn_risk_band
-""")
+"""
 
-CSM_PORTFOLIO_SQL = with_health_sql(f"""
+CSM_PORTFOLIO_SQL = f"""
 SELECT csm_name, COUNT(*) AS accounts, CAST(SUM(arr) AS BIGINT) AS total_arr,
        CAST(COALESCE(SUM(arr) FILTER (WHERE churn_risk_band IN ('High', 'Medium')), 0) AS BIGINT) AS arr_at_risk,
        COUNT(*) FILTER (WHERE churn_risk_band = 'High') AS high_risk_count,
        {_r1('AVG(health_score)')} AS avg_health_score
 FROM health GROUP BY csm_name ORDER BY arr_at_risk DESC, csm_name ASC NULLS LAST
-""")
+"""
 
-RENEWAL_RISK_CALENDAR_SQL = with_health_sql("""
+RENEWAL_RISK_CALENDAR_SQL = """
 SELECT CAST(date_trunc('month', DATE '2025-06-01' + days_to_renewal) AS DATE) AS renewal_month, churn_risk_band,
        COUNT(*) AS accounts, CAST(COALESCE(SUM(arr), 0) AS BIGINT) AS renewal_arr
 FROM health WHERE days_to_renewal IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
-""")
+"""
 
-REASON_BREAKDOWN_SQL = with_health_sql("""
+REASON_BREAKDOWN_SQL = """
 SELECT risk_reason, COUNT(*) AS accounts, CAST(COALESCE(SUM(arr), 0) AS BIGINT) AS total_arr,
        COUNT(*) FILTER (WHERE churn_risk_band = 'High') AS high_risk_count
 FROM health GROUP BY risk_reason ORDER BY accounts DESC, risk_reason
-""")
+"""
 
-ARR_AT_RISK_BY_SEGMENT_SQL = with_health_sql(f"""
+ARR_AT_RISK_BY_SEGMENT_SQL = f"""
 SELECT segment,
        CAST(SUM(CASE WHEN churn_risk_band = 'High' THEN arr END) AS BIGINT) AS high_risk_arr,
        CAST(SUM(CASE WHEN churn_risk_band = 'Medium' THEN arr END) AS BIGINT) AS medium_risk_arr,
        {_r1('AVG(health_score)')} AS avg_health_score
 FROM health GROUP BY segment ORDER BY high_risk_arr DESC NULLS LAST, segment
-""")
+"""
 
-ARR_AT_RISK_BY_PLAN_SQL = with_health_sql("""
+ARR_AT_RISK_BY_PLAN_SQL = """
 SELECT plan_tier, CAST(SUM(arr) AS BIGINT) AS arr_at_risk, COUNT(*) AS accounts
 FROM health WHERE churn_risk_band IN ('High', 'Medium') GROUP BY plan_tier ORDER BY arr_at_risk DESC, plan_tier
-""")
+"""
 
-ARR_AT_RISK_BY_PLAN_BAND_SQL = with_health_sql("""
+ARR_AT_RISK_BY_PLAN_BAND_SQL = """
 SELECT plan_tier, churn_risk_band, CAST(COALESCE(SUM(arr), 0) AS BIGINT) AS arr
 FROM health WHERE churn_risk_band IN ('High', 'Medium') GROUP BY 1, 2
 ORDER BY CASE plan_tier WHEN 'Starter' THEN 1 WHEN 'Growth' THEN 2 WHEN 'Professional' THEN 3
                         WHEN 'Enterprise' THEN 4 ELSE 5 END, plan_tier, churn_risk_band
-""")
+"""
 
-RISK_BY_SEGMENT_SQL = with_health_sql("""
+RISK_BY_SEGMENT_SQL = """
 SELECT segment, churn_risk_band, COUNT(*) AS count
 FROM health GROUP BY 1, 2
 ORDER BY SUM(COUNT(*)) OVER (PARTITION BY segment) DESC, segment,
          CASE churn_risk_band WHEN 'High' THEN 1 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 3 ELSE 4 END
-""")
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from accountpulse.config import AT_RISK_BANDS, BANDS, PAYMENT_ISSUES
 from accountpulse.functions import floor_div
 from accountpulse.functions.ranking import with_position
-from accountpulse.operators.scoring import HEALTH_COLUMNS, with_health_sql
+from accountpulse.operators.scoring import HEALTH_COLUMNS
 
 
 def worst_first() -> list[Column]:
@@ -219,24 +219,24 @@ def top_active_accounts(accounts: DataFrame, activity: DataFrame, adoption: Data
 
 
 # ---------------------------------------------------------------------------
-# DuckDB check SQL for the serving queries.
+# What the serving queries return, as DuckDB SQL over a view ``health`` of the account health table.
 # ---------------------------------------------------------------------------
 
 _FILTER_WHERE = (
     "segment IN ('Enterprise', 'Mid-Market') AND region IN ('AMER', 'EMEA') AND churn_risk_band IN ('High', 'Medium')"
 )
 
-ACCOUNTS_WORST_FIRST_SQL = with_health_sql(
+ACCOUNTS_WORST_FIRST_SQL = (
     "SELECT " + ", ".join(c for c in HEALTH_COLUMNS if c != "tenure_days") + " FROM health ORDER BY health_score, account_id"
 )
-FILTER_ACCOUNTS_SQL = with_health_sql(f"SELECT * FROM health WHERE {_FILTER_WHERE}")
-FILTERED_KPIS_SQL = with_health_sql(f"""
+FILTER_ACCOUNTS_SQL = f"SELECT * FROM health WHERE {_FILTER_WHERE}"
+FILTERED_KPIS_SQL = f"""
 SELECT CAST(COALESCE(SUM(arr), 0) AS BIGINT) AS total_arr, COALESCE(AVG(health_score), 0.0) AS avg_health_score,
        COALESCE(100.0 * COUNT(*) FILTER (WHERE churn_risk_band = 'High') / NULLIF(COUNT(*), 0), 0.0) AS pct_high_risk,
        CAST(COALESCE(SUM(arr) FILTER (WHERE churn_risk_band IN ('High', 'Medium')), 0) AS BIGINT) AS arr_at_risk
 FROM health WHERE {_FILTER_WHERE}
-""")
-EXEC_SUMMARY_SQL = with_health_sql(f"""
+"""
+EXEC_SUMMARY_SQL = f"""
 SELECT COUNT(*) AS accounts, CAST(COALESCE(SUM(arr), 0) AS BIGINT) AS total_arr,
        COUNT(*) FILTER (WHERE churn_risk_band = 'High') AS high_risk,
        CAST(COALESCE(SUM(arr) FILTER (WHERE churn_risk_band IN ('High', 'Medium')), 0) AS BIGINT) AS arr_at_risk,
@@ -244,26 +244,23 @@ SELECT COUNT(*) AS accounts, CAST(COALESCE(SUM(arr), 0) AS BIGINT) AS total_arr,
        COUNT(*) FILTER (WHERE active_users_30d = 0) AS inactive_accounts,
        COUNT(*) FILTER (WHERE payment_status IN ('Overdue', 'Failed')) AS payment_issues
 FROM health WHERE {_FILTER_WHERE}
-""")
-FILTER_OPTIONS_SQL = with_health_sql("""
+"""
+FILTER_OPTIONS_SQL = """
 SELECT filter, value, CAST(ROW_NUMBER() OVER (PARTITION BY filter ORDER BY value) AS INTEGER) AS position
 FROM (SELECT DISTINCT 'segment' AS filter, segment AS value FROM health WHERE segment IS NOT NULL
       UNION SELECT DISTINCT 'plan_tier', plan_tier FROM health WHERE plan_tier IS NOT NULL
       UNION SELECT DISTINCT 'region', region FROM health WHERE region IS NOT NULL)
 UNION ALL SELECT 'churn_risk_band', 'High', 1 UNION ALL SELECT 'churn_risk_band', 'Medium', 2
 UNION ALL SELECT 'churn_risk_band', 'Low', 3
-""")
-RISK_BADGE_SQL = with_health_sql("""
+"""
+RISK_BADGE_SQL = """
 SELECT account_id, churn_risk_band,
        (CASE churn_risk_band WHEN 'High' THEN '🔴' WHEN 'Medium' THEN '🟡' WHEN 'Low' THEN '🟢' ELSE '⚪' END)
        || ' ' || COALESCE(churn_risk_band, 'None') AS risk_badge
 FROM health
-""")
-SCORE_VS_ARR_SQL = with_health_sql("SELECT account_name, health_score, arr, churn_risk_band, segment FROM health")
-TOP_HIGH_RISK_ACCOUNTS_SQL = with_health_sql("""
+"""
+SCORE_VS_ARR_SQL = "SELECT account_name, health_score, arr, churn_risk_band, segment FROM health"
+TOP_HIGH_RISK_ACCOUNTS_SQL = """
 SELECT account_name, segment, arr, health_score, churn_risk_band, risk_reason, next_best_action
 FROM health WHERE churn_risk_band = 'High' ORDER BY arr DESC NULLS LAST, account_id LIMIT 20
-""")
-ACCOUNT_DETAIL_SQL = with_health_sql(
-    "SELECT " + ", ".join(DETAIL_COLUMNS) + " FROM health ORDER BY health_score, account_id LIMIT 1"
-)
+"""

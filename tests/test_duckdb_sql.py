@@ -2,10 +2,11 @@
 
 import os
 
+import duckdb
 import pytest
 
 from accountpulse import jobs
-from accountpulse.operators import detection, rollups, scoring, serving, signals
+from accountpulse.operators import detection, rollups, serving, signals
 from accountpulse.sources import ingest, storage
 from tests.helpers import duck, norm_rows
 
@@ -16,23 +17,6 @@ CASES = {
     "support_summary_30d": (jobs.support_summary_30d, signals.SUPPORT_SUMMARY_SQL),
     "clean_subscriptions": (jobs.clean_subscriptions, signals.CLEAN_SUBSCRIPTIONS_SQL),
     "account_usage_daily": (jobs.account_usage_daily, signals.ACCOUNT_USAGE_DAILY_SQL),
-    "account_features": (jobs.account_features, scoring.ACCOUNT_FEATURES_SQL),
-    "health_score": (jobs.health_score, scoring.HEALTH_SCORE_SQL),
-    "account_health": (jobs.account_health, scoring.ACCOUNT_HEALTH_SQL),
-    "exec_kpis": (jobs.exec_kpis, rollups.EXEC_KPIS_SQL),
-    "risk_segments": (jobs.risk_segments, rollups.RISK_SEGMENTS_SQL),
-    "band_profile": (jobs.band_profile, rollups.BAND_PROFILE_SQL),
-    "csm_portfolio": (jobs.csm_portfolio, rollups.CSM_PORTFOLIO_SQL),
-    "renewal_risk_calendar": (jobs.renewal_risk_calendar, rollups.RENEWAL_RISK_CALENDAR_SQL),
-    "reason_breakdown": (jobs.reason_breakdown, rollups.REASON_BREAKDOWN_SQL),
-    "arr_at_risk_by_segment": (jobs.arr_at_risk_by_segment, rollups.ARR_AT_RISK_BY_SEGMENT_SQL),
-    "arr_at_risk_by_plan_band": (jobs.arr_at_risk_by_plan_band, rollups.ARR_AT_RISK_BY_PLAN_BAND_SQL),
-    "risk_by_segment": (jobs.risk_by_segment, rollups.RISK_BY_SEGMENT_SQL),
-    "filter_options": (jobs.filter_options, serving.FILTER_OPTIONS_SQL),
-    "filtered_kpis": (jobs.filtered_kpis, serving.FILTERED_KPIS_SQL),
-    "exec_summary": (jobs.exec_summary, serving.EXEC_SUMMARY_SQL),
-    "risk_badge": (jobs.risk_badge, serving.RISK_BADGE_SQL),
-    "top_high_risk_accounts": (jobs.top_high_risk_accounts, serving.TOP_HIGH_RISK_ACCOUNTS_SQL),
     "dark_period_detection": (jobs.dark_period_detection, detection.DARK_PERIOD_DETECTION_SQL),
     "usage_drop_detection": (jobs.usage_drop_detection, detection.USAGE_DROP_DETECTION_SQL),
     "layer_row_counts": (jobs.layer_row_counts, storage.LAYER_ROW_COUNTS_SQL),
@@ -40,19 +24,59 @@ CASES = {
     "bronze_ingest": (jobs.bronze_ingest, ingest.BRONZE_INGEST_SQL),
 }
 
+def _filtered(query):
+    return lambda health: query(serving.filter_accounts(health, **jobs.DASHBOARD_FILTER))
+
+
+#: Queries over the account health table.
+HEALTH_CASES = {
+    "exec_kpis": (rollups.exec_kpis, rollups.EXEC_KPIS_SQL),
+    "risk_segments": (rollups.risk_segments, rollups.RISK_SEGMENTS_SQL),
+    "band_profile": (rollups.band_profile, rollups.BAND_PROFILE_SQL),
+    "csm_portfolio": (rollups.csm_portfolio, rollups.CSM_PORTFOLIO_SQL),
+    "renewal_risk_calendar": (lambda health: rollups.renewal_risk_calendar(health, jobs.AS_OF), rollups.RENEWAL_RISK_CALENDAR_SQL),
+    "reason_breakdown": (rollups.reason_breakdown, rollups.REASON_BREAKDOWN_SQL),
+    "arr_at_risk_by_segment": (rollups.arr_at_risk_by_segment, rollups.ARR_AT_RISK_BY_SEGMENT_SQL),
+    "arr_at_risk_by_plan": (rollups.arr_at_risk_by_plan, rollups.ARR_AT_RISK_BY_PLAN_SQL),
+    "arr_at_risk_by_plan_band": (rollups.arr_at_risk_by_plan_band, rollups.ARR_AT_RISK_BY_PLAN_BAND_SQL),
+    "risk_by_segment": (rollups.risk_by_segment, rollups.RISK_BY_SEGMENT_SQL),
+    "accounts_worst_first": (serving.accounts_worst_first, serving.ACCOUNTS_WORST_FIRST_SQL),
+    "filter_accounts": (_filtered(lambda rows: rows), serving.FILTER_ACCOUNTS_SQL),
+    "filter_options": (serving.filter_options, serving.FILTER_OPTIONS_SQL),
+    "filtered_kpis": (_filtered(serving.filtered_kpis), serving.FILTERED_KPIS_SQL),
+    "exec_summary": (_filtered(lambda rows: serving.exec_summary(rows).drop("_score10")), serving.EXEC_SUMMARY_SQL),
+    "risk_badge": (serving.risk_badge, serving.RISK_BADGE_SQL),
+    "score_vs_arr": (serving.score_vs_arr, serving.SCORE_VS_ARR_SQL),
+    "top_high_risk_accounts": (serving.top_high_risk_accounts, serving.TOP_HIGH_RISK_ACCOUNTS_SQL),
+}
+
 ORDERED = {
-    "band_profile", "csm_portfolio", "reason_breakdown", "arr_at_risk_by_segment",
-    "arr_at_risk_by_plan_band", "risk_by_segment", "top_high_risk_accounts",
+    "band_profile", "csm_portfolio", "reason_breakdown", "arr_at_risk_by_segment", "arr_at_risk_by_plan",
+    "arr_at_risk_by_plan_band", "risk_by_segment", "accounts_worst_first", "top_high_risk_accounts",
 }
 
 
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def health(request, spark, data_root):
+    rows = jobs.account_health(spark, os.path.join(data_root, request.param)).toArrow()
+    con = duckdb.connect()
+    con.register("health", rows)
+    return spark.createDataFrame(rows).coalesce(1).persist(), con
+
+
+@pytest.mark.parametrize("name", sorted(HEALTH_CASES))
+def test_health_query_matches_duckdb_sql(health, name):
+    table, con = health
+    query, sql = HEALTH_CASES[name]
+    got, want = query(table).collect(), con.execute(sql).fetchall()
+    assert norm_rows(got) == norm_rows(want)
+    if name in ORDERED:
+        assert [norm_rows([r]) for r in got] == [norm_rows([r]) for r in want]
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_duckdb_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
     fn, sql = CASES[name]
-    got = fn(spark, data_dir).collect()
-    want = duck(data_dir).execute(sql).fetchall()
-    assert norm_rows(got) == norm_rows(want)
-    if name in ORDERED:
-        assert [norm_rows([r]) for r in got] == [norm_rows([r]) for r in want]
+    assert norm_rows(fn(spark, data_dir).collect()) == norm_rows(duck(data_dir).execute(sql).fetchall())

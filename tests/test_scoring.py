@@ -99,3 +99,27 @@ def test_round_half_up_ratio_is_exact(spark, num, den, digits, want):
 def test_round_half_up_ratio_null_without_rows(spark):
     df = spark.createDataFrame([(0, 0)], "n long, d long")
     assert df.select(round_half_up_ratio(F.col("n"), F.col("d"), 1)).first()[0] is None
+
+
+def test_features_join_signals_and_fill_what_is_missing(spark):
+    profile = "account_name string, segment string, region string, industry string, arr long, plan_tier string, csm_name string"
+    dates = "start_date date, renewal_date date, days_to_renewal int, tenure_days int"
+    told = ("n", "SMB", "AMER", "x", 10, "Growth", "c", None, None, 5, 6)
+    accounts = spark.createDataFrame([("A", *told), ("B", *told)], f"account_id string, {profile}, {dates}")
+    activity = spark.createDataFrame([("A", 4, 3, 2)], "account_id string, total_users long, active_users_30d long, login_recency_days int")
+    adoption = spark.createDataFrame(
+        [("A", 7, 70, 1.5)],
+        "account_id string, adopted_features_30d long, total_sessions_30d long, avg_session_minutes_30d double",
+    )
+    support = spark.createDataFrame(
+        [("A", 9, 1, 8.5, 4.25, 2)],
+        "account_id string, ticket_count_30d long, critical_tickets_30d long, avg_resolution_hours_30d double, "
+        "avg_csat_30d double, open_tickets_30d long",
+    )
+    contract = "account_id string, contract_status string, payment_status string, mrr long"
+    subscriptions = spark.createDataFrame([("A", "Active", "Current", 1), ("A", "At Risk", "Failed", 2)], contract)
+    found = scoring.account_features(accounts, activity, adoption, support, subscriptions)
+    rows = sorted((tuple(row)[10:] for row in found.collect()), key=str)
+    signals = (4, 3, 2, 7, 70, 1.5, 9, 1, 8.5, 4.25, 2)
+    defaults = (0, 0, 90, 0, 0, 0.0, 0, 0, 0.0, 3.0, 0)
+    assert rows == [(*defaults, None, None, None), (*signals, "Active", "Current", 1), (*signals, "At Risk", "Failed", 2)]
