@@ -114,14 +114,18 @@ def find_passages(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, left:
     return [docs[found], low[found], high[found], np.where(cut_high, cut_low, 0)[found], cut_high[found]]
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
-    merged: list[dict[str, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], end)
-        elif end:
-            merged.append({"start": start, "end": end})
-    return merged
+def merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int) -> pa.ListArray:
+    """For each of ``count`` rows its ranges in order, with those that touch or overlap as one; ranges that end at 0 are none."""
+    order = np.lexsort([starts, rows])
+    order = order[ends[order] > 0]
+    rows, starts, ends = rows[order], starts[order], ends[order]
+    shift = rows * (ends.max(initial=0) + 2)  # puts the rows one after another, so that none overlap
+    reach = np.maximum.accumulate(ends + shift)
+    first = np.flatnonzero(np.append(True, (starts + shift)[1:] > reach[:-1])[: len(rows)])
+    last = np.append(first[1:], len(rows))[: len(first)] - 1
+    ranges = [pa.array(x.astype(np.int32)) for x in (starts[first], reach[last] - shift[last])]
+    bounds = np.searchsorted(rows[first], np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(ranges, ["start", "end"]))
 
 
 def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,18 +174,16 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [
-                [_merged([(x[a], x[b]) for x in row]) for row in batch.column(1).to_pylist()]
-                for a, b in (("low", "high"), ("cut_low", "cut_high"))
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, kind) for x in lists)], ["doc_id", "repeated", "surplus"])
+            rows = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch.column(1).offsets)))
+            low, high, cut_low, cut_high = (np.asarray(column) for column in batch.column(1).flatten().flatten())
+            lists = [merge_spans(rows, start, end, len(batch)) for start, end in ((low, high), (cut_low, cut_high))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["doc_id", "repeated", "surplus"])
 
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     names, kinds = ["shard", "keys", "docs", "places", "before", "after"], ["<u8", "<i8", "<i4", ">u2", ">u2"]
     spans = ["doc_id", "low", "high", "cut_low", "cut_high"]
     packed = texts.mapInArrow(spread, "shard int, " + ", ".join(f"{name} binary" for name in names[1:]))
     found = packed.repartitionById(shards, F.col("shard")).mapInArrow(match, ", ".join(f"{name} long" for name in spans))
-    by_document = found.groupBy("doc_id").agg(F.collect_set(F.struct(*spans[1:])).alias("spans"))
+    by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct(*spans[1:])).alias("spans"))
     return by_document.mapInArrow(merge, f"doc_id long, repeated {_SPANS}, surplus {_SPANS}")
 
 
