@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accountpulse.llm.words import ALPHANUMERIC, gram_hashes, small_batches, split_words
+from accountpulse.llm.words import ALPHANUMERIC, gram_hashes, mix, small_batches, split_words
 
 PASSAGE, GRAM = 50, 10
 _REACH = PASSAGE - GRAM
@@ -105,9 +105,10 @@ def find_passages(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, left:
     other = docs[leader] != docs[by_place]
     compare(by_place[other], leader[other])
     # Where the best partners to the left and to the right differ, a third may still agree over a whole passage.
-    for one in np.flatnonzero((high == 0) & (best_left + best_right >= _REACH)):
-        group = np.searchsorted(keys[by_place], keys[one], side="left"), np.searchsorted(keys[by_place], keys[one], side="right")
-        others = by_place[group[0] : group[1]]
+    unsure, in_order = np.flatnonzero((high == 0) & (best_left + best_right >= _REACH)), keys[by_place]
+    groups = (np.searchsorted(in_order, keys[unsure], side=side).tolist() for side in ("left", "right"))
+    for one, first, last in zip(unsure.tolist(), *groups, strict=True):
+        others = by_place[first:last]
         others = others[docs[others] != docs[one]]
         compare(np.full(len(others), one), others)
     found = high > 0
@@ -156,7 +157,7 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
                 _context(codes, owners, places, -1, -1),
                 _context(codes, owners, places, GRAM, 1),
             ]
-            shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+            shard = ((mix(keys) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)  # kept places have small hashes
             for i in np.unique(shard).tolist():
                 chosen = shard == i
                 pieces = [pa.array([column[chosen].tobytes()], pa.binary()) for column in columns]
