@@ -1,13 +1,10 @@
-"""Passages that repeat across documents, found with sparse suffix arrays.
+"""Passages that repeat across documents, found with a sparse suffix array spread over tasks.
 
-Of every 41 consecutive ten-word grams the one with the smallest hash is kept, so
-every passage of 50 words holds a kept place, the same in all its copies. The
-suffixes at these places are sorted by content, and so are the prefixes before
-them. Neighbours from different documents are compared in both directions: if
-they agree over at least 50 words in all, the passage repeats.
-
-Places are spread over tasks by hash, packed with the words around them, so texts
-are never brought together. Ends of passages are compared by 16 bits for each word.
+The array holds suffixes in the order of the hashes of their first 50 words, so
+suffixes that begin with the same passage are neighbours. Only suffixes that may have
+such a neighbour enter it: of every 41 consecutive ten-word grams the one with the
+smallest hash is kept, which is the same gram in all copies of a passage, and suffixes
+whose kept gram no other document has are left out.
 """
 
 from __future__ import annotations
@@ -21,98 +18,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accountpulse.llm.words import ALPHANUMERIC, gram_hashes, mix, small_batches, split_words
+from accountpulse.llm.words import ALPHANUMERIC, gram_hashes, mix, small_batches, split_words, take_runs
 
 PASSAGE, GRAM = 50, 10
 _REACH = PASSAGE - GRAM
-_SHARD_TEXT = 8 << 20  # bytes of text whose kept places go to one task
+_SHARD_TEXT = 8 << 20  # bytes of text whose kept grams, or suffixes, go to one task
 _SPANS = "array<struct<start:int,end:int>>"
 
 
-def _places(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Places of the grams that have the smallest hash in some passage-long window of one text."""
-    if len(hashes) < PASSAGE:
-        return np.zeros(0, dtype=np.int64)
-    windows = sliding_window_view(gram_hashes(hashes, GRAM), _REACH + 1)
-    least = [windows[i : i + 32_768].argmin(axis=1) for i in range(0, len(windows), 32_768)]  # argmin copies the windows
-    places = np.arange(len(windows)) + np.concatenate(least)
-    return np.unique(places[owners[: len(windows)] == owners[PASSAGE - 1 :]])
-
-
-def _context(codes: np.ndarray, owners: np.ndarray, places: np.ndarray, first: int, step: int) -> np.ndarray:
-    """The ``_REACH`` word codes from ``places + first`` on, one way; 0 beyond the text."""
-    at = places[:, None] + first + step * np.arange(_REACH)[None, :]
-    inside = (at >= 0) & (at < len(codes))
-    at[~inside] = 0
-    return np.where(inside & (owners[at] == owners[places][:, None]), codes[at], 0).astype(">u2")
-
-
-def _agreement(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """How many words agree from the first on."""
-    same = np.append((one == other) & (one != 0), np.zeros((len(one), 1), dtype=bool), axis=1)
-    return same.argmin(axis=1)
+def _kept_grams(grams: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the grams with the smallest hash in the passages that begin at ``inside``, and each one's first passage and their number.
 
+    The passages of a gram follow one another in ``inside``.
+    """
+    windows = sliding_window_view(grams, _REACH + 1)
+    least = [windows[i : i + 32_768].argmin(axis=1) for i in range(0, len(windows), 32_768)]  # argmin copies the windows
+    return np.unique(inside + np.concatenate(least)[inside], return_index=True, return_counts=True)
 
-def _neighbours(order: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each place with the nearest one before, and after, that has its key and lies in another document."""
-    same_key = keys[order][1:] == keys[order][:-1]
-    starts = np.flatnonzero(np.append(True, ~same_key | (docs[order][1:] != docs[order][:-1])))
-    sizes = np.diff(np.append(starts, len(order)))
-    first, last = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
-    for near in (first - 1, last):
-        inside = (near >= 0) & (near < len(order))
-        here, there = order[inside], order[near[inside]]
-        linked = keys[here] == keys[there]
-        yield here[linked], there[linked]
 
+def _group(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the smallest and largest document of each, and the number of each row's key."""
+    order = np.lexsort([docs, keys])
+    new = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(keys))[: len(first)] - 1
+    numbers = np.empty(len(keys), dtype=np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return keys[order][first], docs[order][first], docs[order][last], numbers
 
-def find_passages(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    """Repeated stretches around places that have another document's place with their key.
 
-    Returns document, first word and end of each stretch, and the first word and end
-    of what an earlier place has too (both 0 if none). Of all copies the earliest has none.
-    """
-    order = np.argsort(keys, kind="stable")
-    _, first, counts = np.unique(keys[order], return_index=True, return_counts=True)
-    kept = np.sort(order[np.repeat(counts > 1, counts)])
-    keys, docs, places, left, right = keys[kept], docs[kept], places[kept], left[kept], right[kept]
-    low, high = np.full(len(keys), 2**31), np.zeros(len(keys), dtype=np.int64)
-    cut_low, cut_high = low.copy(), high.copy()
-    best_left, best_right = high.copy(), high.copy()
-
-    def compare(here: np.ndarray, there: np.ndarray) -> None:
-        before, after = _agreement(left[here], left[there]), _agreement(right[here], right[there])
-        np.maximum.at(best_left, here, before)
-        np.maximum.at(best_right, here, after)
-        long = before + after >= _REACH
-        here, there, before, after = here[long], there[long], before[long], after[long]
-        start, end = places[here] - before, places[here] + GRAM + after
-        np.minimum.at(low, here, start)
-        np.maximum.at(high, here, end)
-        earlier = (docs[there] < docs[here]) | ((docs[there] == docs[here]) & (places[there] < places[here]))
-        np.minimum.at(cut_low, here[earlier], start[earlier])
-        np.maximum.at(cut_high, here[earlier], end[earlier])
-
-    for context in (right, left):
-        packed = np.ascontiguousarray(context).view(">u8").astype(np.uint64)
-        order = np.lexsort([places, docs, *packed.T[::-1], keys])
-        for here, there in _neighbours(order, keys, docs):
-            compare(here, there)
-    by_place = np.lexsort([places, docs, keys])
-    starts = np.flatnonzero(np.append(True, keys[by_place][1:] != keys[by_place][:-1])) if len(keys) else by_place
-    sizes = np.diff(np.append(starts, len(keys)))
-    leader = by_place[np.repeat(starts, sizes)]
-    other = docs[leader] != docs[by_place]
-    compare(by_place[other], leader[other])
-    # Where the best partners to the left and to the right differ, a third may still agree over a whole passage.
-    unsure, in_order = np.flatnonzero((high == 0) & (best_left + best_right >= _REACH)), keys[by_place]
-    groups = (np.searchsorted(in_order, keys[unsure], side=side).tolist() for side in ("left", "right"))
-    for one, first, last in zip(unsure.tolist(), *groups, strict=True):
-        others = by_place[first:last]
-        others = others[docs[others] != docs[one]]
-        compare(np.full(len(others), one), others)
-    found = high > 0
-    return [docs[found], low[found], high[found], np.where(cut_high, cut_low, 0)[found], cut_high[found]]
+def _columns(batches: Iterator[pa.RecordBatch]) -> list[pa.Array]:
+    """The columns of all batches of a task, each in one piece; none if there are no rows."""
+    found = [batch for batch in batches if len(batch)]
+    return [pa.concat_arrays([batch.column(i) for batch in found]) for i in range(found[0].num_columns)] if found else []
 
 
 def merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int) -> pa.ListArray:
@@ -129,6 +67,73 @@ def merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: i
     return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(ranges, ["start", "end"]))
 
 
+def suffix_array(texts: DataFrame, ranges: int) -> DataFrame:
+    """The suffixes of ``texts`` (``doc_id``, ``text``) that begin with a repeated passage, in order, cut into equal ranges.
+
+    A row is a range: packed documents and first words of its suffixes, and whether an
+    earlier document has the passage. The range's first and last passage may go on in
+    others. They are marked 1 and 2 in ``end``, and given with the smallest and largest
+    document that they have here.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            words = split_words(batch.column(1), ALPHANUMERIC)
+            owners = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
+            inside = np.flatnonzero(owners[: 1 - PASSAGE] == owners[PASSAGE - 1 :])
+            if not len(inside):
+                continue
+            grams = gram_hashes(words.hashes, GRAM)
+            places, first, counts = _kept_grams(grams, inside)
+            suffixes = gram_hashes(words.hashes, PASSAGE)[inside]
+            offsets = pa.py_buffer((np.append(first, len(inside)) * 8).astype(np.int32))
+            columns = [
+                pa.array(grams[places].view(np.int64)),
+                pa.array(np.asarray(batch.column(0))[owners[places]]),
+                pa.array((inside[first] - words.bounds[owners[places]]).astype(np.int32)),
+                pa.Array.from_buffers(pa.binary(), len(places), [None, offsets, pa.py_buffer(suffixes)]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["gram", "doc_id", "start", "suffixes"])
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (columns := _columns(batches)):
+            return
+        grams, docs, starts = (np.asarray(column) for column in columns[:3])
+        _, low, high, numbers = _group(grams, docs)
+        shared = low < high
+        shared[[0, -1]] = True  # these may go on in the tasks before and after
+        chosen = np.flatnonzero(shared[numbers])
+        offsets = np.frombuffer(columns[3].buffers()[1], dtype=np.int32)[columns[3].offset :][: len(grams) + 1] // 8
+        suffixes = np.frombuffer(columns[3].buffers()[2], dtype=np.int64)
+        for i in range(0, len(chosen), 8192):
+            some = chosen[i : i + 8192]
+            counts = offsets[some + 1] - offsets[some]
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            found = [take_runs(suffixes, offsets[some], counts), np.repeat(docs[some], counts), (np.repeat(starts[some], counts) + nth).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["suffix", "doc_id", "start"])
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (columns := _columns(batches)):
+            return
+        suffixes, docs, starts = (np.asarray(column) for column in columns)
+        names, low, high, numbers = _group(suffixes, docs)
+        ends = [0, len(names) - 1]
+        shared = low < high
+        shared[ends] = True
+        chosen = np.flatnonzero(shared[numbers])
+        numbers, docs, starts = numbers[chosen], docs[chosen], starts[chosen]
+        end = np.where(numbers == 0, 1, np.where(numbers == ends[1], 2, 0)).astype(np.int8)
+        earlier = low[numbers] < docs
+        edges = [pa.array([column[ends].tolist()], pa.list_(pa.int64())) for column in (names, low, high)]
+        packed = [pa.array([column.tobytes()], pa.binary()) for column in (docs, starts, end, earlier)]
+        yield pa.RecordBatch.from_arrays([*edges, *packed], ["names", "low", "high", "docs", "starts", "end", "earlier"])
+
+    kept = texts.mapInArrow(keep, "gram long, doc_id long, start int, suffixes binary")
+    suffixes = kept.repartition(ranges, "gram").mapInArrow(select, "suffix long, doc_id long, start int")
+    schema = "names array<long>, low array<long>, high array<long>, docs binary, starts binary, end binary, earlier binary"
+    return suffixes.repartition(ranges, "suffix").mapInArrow(order, schema)
+
+
 def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents that share a passage of at least 50 words with another document.
 
@@ -141,51 +146,39 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // _SHARD_TEXT
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            words = split_words(batch.column(1), ALPHANUMERIC)
-            owners = np.repeat(np.arange(len(batch)), np.diff(words.bounds))
-            places = _places(words.hashes, owners)
-            if not len(places):
-                continue
-            keys = gram_hashes(words.hashes, GRAM)[places]
-            codes = np.maximum((words.hashes >> np.uint64(40)) & np.uint64(0xFFFF), np.uint64(1))
-            columns = [
-                keys.astype("<u8"),
-                np.asarray(batch.column(0))[owners[places]].astype("<i8"),
-                (places - words.bounds[owners[places]]).astype("<i4"),
-                _context(codes, owners, places, -1, -1),
-                _context(codes, owners, places, GRAM, 1),
-            ]
-            shard = ((mix(keys) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)  # kept places have small hashes
-            for i in np.unique(shard).tolist():
-                chosen = shard == i
-                pieces = [pa.array([column[chosen].tobytes()], pa.binary()) for column in columns]
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *pieces], names)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: list[list[np.ndarray]] = [[] for _ in kinds]
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, kind in enumerate(kinds):
-                pieces[k] += [np.frombuffer(value.as_buffer(), dtype=kind) for value in batch.column(k + 1)]
-        if pieces[0]:
-            keys, docs, places, left, right = (np.concatenate(piece) for piece in pieces)
-            found = find_passages(keys, docs, places.astype(np.int64), left.reshape(-1, _REACH), right.reshape(-1, _REACH))
-            yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in found], spans)
+            for names, *packed in zip(*(batch.column(name) for name in ("names", "docs", "starts", "end", "earlier")), strict=True):
+                docs, starts, end, earlier = (np.frombuffer(x.as_buffer(), dtype=kind) for x, kind in zip(packed, ("<i8", "<i4", "i1", "?"), strict=True))
+                low, high = np.array([(0, 1), *(extremes[name] for name in names.as_py())]).T
+                shared = low[end] < high[end]
+                earlier = np.where(end > 0, low[end] < docs, earlier)[shared]
+                docs, starts = docs[shared], starts[shared]
+                shard = ((mix(docs.view(np.uint64)) >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
+                by_shard = np.argsort(shard, kind="stable")
+                numbers, first = np.unique(shard[by_shard], return_index=True)
+                for number, rows in zip(numbers.tolist(), np.split(by_shard, first[1:]), strict=True):
+                    pieces = [pa.array([column[rows].tobytes()], pa.binary()) for column in (docs, starts, earlier)]
+                    yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), *pieces], ["shard", "docs", "starts", "earlier"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.repeat(np.arange(len(batch)), np.diff(np.asarray(batch.column(1).offsets)))
-            low, high, cut_low, cut_high = (np.asarray(column) for column in batch.column(1).flatten().flatten())
-            lists = [merge_spans(rows, start, end, len(batch)) for start, end in ((low, high), (cut_low, cut_high))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["doc_id", "repeated", "surplus"])
-
-    names, kinds = ["shard", "keys", "docs", "places", "before", "after"], ["<u8", "<i8", "<i4", ">u2", ">u2"]
-    spans = ["doc_id", "low", "high", "cut_low", "cut_high"]
-    packed = texts.mapInArrow(spread, "shard int, " + ", ".join(f"{name} binary" for name in names[1:]))
-    found = packed.repartitionById(shards, F.col("shard")).mapInArrow(match, ", ".join(f"{name} long" for name in spans))
-    by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct(*spans[1:])).alias("spans"))
-    return by_document.mapInArrow(merge, f"doc_id long, repeated {_SPANS}, surplus {_SPANS}")
+        if not (columns := _columns(batches)):
+            return
+        docs, starts, earlier = (np.frombuffer(b"".join(column.to_pylist()), dtype=kind) for column, kind in zip(columns[1:], ("<i8", "<i4", "?"), strict=True))
+        found, rows = np.unique(docs, return_inverse=True)
+        starts = starts.astype(np.int64)
+        lists = [merge_spans(rows, starts, ends, len(found)) for ends in (starts + PASSAGE, np.where(earlier, starts + PASSAGE, 0))]
+        for i in range(0, len(found), 1024):
+            yield pa.RecordBatch.from_arrays([pa.array(found[i : i + 1024]), *(spans[i : i + 1024] for spans in lists)], ["doc_id", "repeated", "surplus"])
+
+    ordered = suffix_array(texts, shards).checkpoint()
+    extremes: dict[int, tuple[int, int]] = {}
+    for row in ordered.select("names", "low", "high").collect():
+        for name, low, high in zip(*row, strict=True):
+            before = extremes.get(name, (low, high))
+            extremes[name] = min(low, before[0]), max(high, before[1])
+    settled = ordered.mapInArrow(settle, "shard int, docs binary, starts binary, earlier binary")
+    return settled.repartitionById(shards, F.col("shard")).mapInArrow(merge, f"doc_id long, repeated {_SPANS}, surplus {_SPANS}")
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame, spans: str = "surplus", doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -51,3 +51,15 @@ def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     found = repeated_passages(df)
     assert found.collect() == [] and cut_passages(df, found).collect() == []
+
+
+def test_all_copies_but_the_first_are_surplus_beside_an_earlier_variant(spark):
+    """An earlier notice with another name filled in has the same grams, but not the passage."""
+    rng = random.Random(3)
+    say = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    notice = say(60)
+    variant = notice[:30] + ["other"] + notice[31:]
+    docs = [say(60) + (notice if i else variant) + say(60) for i in range(200)]
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(docs)], "doc_id long, text string")
+    found = {r.doc_id: ([tuple(s) for s in r.repeated], [tuple(s) for s in r.surplus]) for r in repeated_passages(df).collect()}
+    assert found == {i: ([(60, 120)], [(60, 120)] if i > 1 else []) for i in range(1, 200)}
