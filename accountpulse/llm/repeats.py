@@ -5,6 +5,10 @@ suffixes that begin with the same passage are neighbours. Only suffixes that may
 such a neighbour enter it: of every 41 consecutive ten-word grams the one with the
 smallest hash is kept, which is the same gram in all copies of a passage, and suffixes
 whose kept gram no other document has are left out.
+
+Both the kept grams and the array are cut into ranges of equal size, and a gram or
+passage with very many copies goes on over several tasks. What such a passage's
+smallest and largest documents are is put together from the ends of the ranges.
 """
 
 from __future__ import annotations
@@ -129,9 +133,9 @@ def suffix_array(texts: DataFrame, ranges: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([*edges, *packed], ["names", "low", "high", "docs", "starts", "end", "earlier"])
 
     kept = texts.mapInArrow(keep, "gram long, doc_id long, start int, suffixes binary")
-    suffixes = kept.repartition(ranges, "gram").mapInArrow(select, "suffix long, doc_id long, start int")
+    suffixes = kept.repartitionByRange(ranges, "gram", "doc_id", "start").mapInArrow(select, "suffix long, doc_id long, start int")
     schema = "names array<long>, low array<long>, high array<long>, docs binary, starts binary, end binary, earlier binary"
-    return suffixes.repartition(ranges, "suffix").mapInArrow(order, schema)
+    return suffixes.repartitionByRange(ranges, "suffix", "doc_id", "start").mapInArrow(order, schema)
 
 
 def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

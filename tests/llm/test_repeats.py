@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from accountpulse.llm import repeats
 from accountpulse.llm.repeats import cut_passages, repeated_passages
 
 
@@ -63,3 +65,17 @@ def test_all_copies_but_the_first_are_surplus_beside_an_earlier_variant(spark):
     df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(docs)], "doc_id long, text string")
     found = {r.doc_id: ([tuple(s) for s in r.repeated], [tuple(s) for s in r.surplus]) for r in repeated_passages(df).collect()}
     assert found == {i: ([(60, 120)], [(60, 120)] if i > 1 else []) for i in range(1, 200)}
+
+
+def test_copies_of_one_passage_are_spread_over_ranges(spark, monkeypatch):
+    rng = random.Random(4)
+    say = lambda n: [rng.choice("abcdefghijkl") + rng.choice("aeiou") for _ in range(n)]
+    hot, rare = say(55), say(70)
+    docs = [say(rng.randint(0, 60)) + (rare if i % 100 == 7 else hot) + say(rng.randint(0, 60)) for i in range(1500)]
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(docs)], "doc_id long, text string").repartition(4).cache()
+    sizes = [len(np.frombuffer(r.docs, dtype="<i8")) for r in repeats.suffix_array(df, 16).collect()]
+    assert sum(sizes) >= 1485 * 6 and max(sizes) < sum(sizes) / 5
+    in_one = {r.doc_id: r for r in repeated_passages(df).collect()}
+    monkeypatch.setattr(repeats, "_SHARD_TEXT", 20_000)
+    assert {r.doc_id: r for r in repeated_passages(df).collect()} == in_one
+    assert len(in_one) == 1500 and [i for i in in_one if not in_one[i].surplus] == [0, 7]
