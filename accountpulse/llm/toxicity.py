@@ -3,12 +3,13 @@
 Words are hashed into an embedding table; words that the training texts don't show
 have a zero vector. Filters over one, two and three words slide over the whole
 text, and the strongest response of each filter feeds a logistic output. Scores
-are scaled on texts that training left out, and each language gets the threshold
-that separates its own left-out texts best.
+are scaled on all labelled texts that training left out, and each language gets the
+threshold that separates its own such texts best.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,6 +26,7 @@ THRESHOLD = 0.7
 _ROWS, _SIZE, _FILTERS, _WIDTHS = 1 << 15, 8, 6, (1, 2, 3)
 _SLOPE, _DOUBT = 2, 2.5
 _EPOCHS, _BATCH, _RATE, _DROP, _LEAST_TEXTS = 8, 64, 0.005, 0.2, 4
+_STEPS, _FARTHEST = 16, 40  # of the histograms of outputs: bins for each unit, and the last unit
 
 
 @dataclass
@@ -105,30 +107,20 @@ class ToxicityModel:
         return grads
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, languages: list[str | None], rate: float) -> ToxicityModel:
-    """Train on word hashes of texts; a fifth is left out to set the scale and the thresholds.
-
-    ``rate`` is the share of label 1 among all labelled texts, of which these may be
-    a sample with another share. Without texts of both labels every score is ``rate``.
-    """
-    texts_kept = [i for i, text in enumerate(texts) if len(text)]
-    texts, labels, languages = [texts[i] for i in texts_kept], labels[texts_kept], [languages[i] for i in texts_kept]
-    left_out = np.arange(len(texts)) % 5 == 4
-    known, evidence = _evidence([np.unique(texts[i]) for i in np.flatnonzero(~left_out)], labels[~left_out])
+def fit(texts: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
+    """Train on word hashes of texts that all have words, with both labels among them."""
+    known, evidence = _evidence([np.unique(text) for text in texts], labels)
     model = ToxicityModel.new(known)
-    if len(set(labels[~left_out])) < 2 or len(set(labels[left_out])) < 2:
-        model.scale = (0.0, float(np.log(max(rate, 1e-6) / max(1 - rate, 1e-6))))
-        return model
     # The first filter starts out as a detector of words that toxic texts have more often than by chance.
     np.maximum.at(model.weights["words"][:, 0], model.rows(known), evidence.astype(np.float32))
     model.weights["filter1"][0, 0, 0], model.weights["out"][0] = 1, _SLOPE
     model.weights["bias"][0] = -_SLOPE * _DOUBT
     rows = [model.rows(text) for text in texts]
     join = lambda chosen: (np.concatenate([rows[i] for i in chosen]), np.append(0, np.cumsum([len(rows[i]) for i in chosen])))
-    rng, train, step = np.random.default_rng(1), np.flatnonzero(~left_out), 0
+    rng, step = np.random.default_rng(1), 0
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in model.weights.items()}
     for _ in range(_EPOCHS):
-        order = rng.permutation(train)
+        order = rng.permutation(len(texts))
         for first in range(0, len(order), _BATCH):
             chosen, step = order[first : first + _BATCH], step + 1
             batch, bounds = join(chosen)
@@ -139,18 +131,29 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, languages: list[str | None]
                 square += 0.01 * (grad * grad - square)
                 rise = np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                 model.weights[name] -= (_RATE * rise * mean / (np.sqrt(square) + 1e-7)).astype(np.float32)
-    held = np.flatnonzero(left_out)
-    raw = model.logits(*join(held)).astype(np.float64)
-    weight = np.where(labels[held] == 1, rate / labels[held].mean(), (1 - rate) / (1 - labels[held].mean()))
-    model.scale = _scale(raw, labels[held], weight)
-    chance = 1 / (1 + np.exp(-(model.scale[0] * raw + model.scale[1])))
-    for language in {languages[i] for i in held} - {None}:
-        own = np.array([languages[i] == language for i in held])
-        if len(set(labels[held][own])) == 2:
-            model.thresholds[language] = _threshold(chance[own], labels[held][own], weight[own])
     return model
 
 
+def calibrate(model: ToxicityModel, languages: list[str | None], labels: np.ndarray, raw: np.ndarray, counts: np.ndarray, rate: float) -> None:
+    """Set scale and thresholds from ``counts`` of texts by language, label and unscaled output.
+
+    ``rate`` is the share of label 1 among all labelled texts, of which these may have
+    another. Without texts of both labels every score is ``rate``.
+    """
+    if len(set(labels.tolist())) < 2:
+        model.scale = (0.0, float(np.log(max(rate, 1e-6) / max(1 - rate, 1e-6))))
+        return
+    share = np.average(labels, weights=counts)
+    weight = counts * np.where(labels == 1, rate / share, (1 - rate) / (1 - share))
+    model.scale = _scale(raw, labels, weight)
+    chance = 1 / (1 + np.exp(-(model.scale[0] * raw + model.scale[1])))
+    names, numbers = np.unique([name or "" for name in languages], return_inverse=True)
+    for number, language in enumerate(names.tolist()):
+        own = numbers == number
+        if language and len(set(labels[own].tolist())) == 2:
+            model.thresholds[language] = _threshold(chance[own], labels[own], weight[own])
+
+
 def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of at least ``_LEAST_TEXTS`` texts, with a cautious estimate of the log odds that they speak for label 1."""
     words = np.concatenate([*texts, np.zeros(0, dtype=np.uint64)])
@@ -191,6 +194,9 @@ def _threshold(chance: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> fl
 def train_toxicity(documents: DataFrame, labels: DataFrame, allowed: Column | None = None, limit: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
     """Train on up to ``limit`` labelled documents, half of them toxic if there are as many.
 
+    Of these a fifth of each language and label is left out. It sets the scale and the
+    thresholds, together with all labelled documents beyond the limit.
+
     ``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and
     ``toxic``, of which nulls are ignored. ``allowed`` restricts the labels used.
     """
@@ -209,7 +215,39 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, allowed: Column | No
 
     schema = T.StructType([*chosen.schema.fields[:3], T.StructField("words", T.BinaryType())])
     rows = sorted(chosen.mapInArrow(split, schema).collect(), key=lambda row: (row.doc_id * 2654435761 % 2**32, row.doc_id))
-    return fit([np.frombuffer(row.words, dtype=np.uint64) for row in rows], np.array([row.toxic for row in rows]), [row.lang for row in rows], rate)
+    seen: Counter[tuple[str | None, int]] = Counter()
+    trained = []
+    for row in (row for row in rows if row.words):
+        seen[row.lang, row.toxic] += 1
+        if seen[row.lang, row.toxic] % 5 != 2:
+            trained.append(row)
+    toxic = np.array([row.toxic for row in trained], dtype=np.int64)
+    if len(set(toxic.tolist())) < 2:
+        model, found = ToxicityModel.new(np.zeros(0, dtype=np.uint64)), []
+    else:
+        model = fit([np.frombuffer(row.words, dtype=np.uint64) for row in trained], toxic)
+        ids = documents.sparkSession.createDataFrame([(row.doc_id,) for row in trained], T.StructType([chosen.schema["doc_id"]]))
+        found = _histogram(documents, usable.join(F.broadcast(ids), "doc_id", "left_anti"), model).collect()
+    label, raw, counts = (np.array([row[name] for row in found], dtype=kind) for name, kind in (("toxic", int), ("raw", float), ("n", float)))
+    calibrate(model, [row.lang for row in found], label, raw, counts, rate)
+    return model
+
+
+def _histogram(documents: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Number ``n`` and mean output ``raw`` of the labelled documents with words, by language, label and range of outputs."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = documents.select("doc_id", "lang", "text")
+
+    def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            words = split_words(batch.column(2), ALPHANUMERIC)
+            raw = shared.value.logits(shared.value.rows(words.hashes), words.bounds).astype(np.float64)
+            found = pa.array(raw, mask=np.diff(words.bounds) == 0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], ["doc_id", "lang", "raw"])
+
+    outputs = rows.mapInArrow(respond, T.StructType([*rows.schema.fields[:2], T.StructField("raw", T.DoubleType())])).where("raw is not null")
+    bins = F.round(F.greatest(F.least("raw", F.lit(_FARTHEST)), F.lit(-_FARTHEST)) * _STEPS).alias("bin")
+    return outputs.join(labels, "doc_id").groupBy("lang", "toxic", bins).agg(F.count("*").alias("n"), F.avg("raw").alias("raw"))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", language: str = "lang") -> DataFrame:

@@ -43,3 +43,17 @@ def test_odd_rows(spark):
         rows = score_toxicity(documents, train_toxicity(documents, used)).collect()
         assert len(rows) == 3 and all(0 <= r.toxicity <= 1 for r in rows)
     assert score_toxicity(documents.limit(0), train_toxicity(documents, labels)).collect() == []
+
+
+def test_all_labels_set_the_threshold_of_a_rare_language(spark):
+    """The texts are made up for the test; few or none of the rare language are in the training sample."""
+    rows = []
+    for i in range(4000):
+        rare = i % 20 == 0
+        toxic = i // 20 % 2 if rare else i % 2
+        rows.append((i, f"w{i % 7} x{i % 11} " + ("bad" if toxic else "good"), "so" if rare else "en", toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = train_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"), limit=40)
+    assert set(model.thresholds) == {"en", "so"}
+    wrong = score_toxicity(table.withColumnRenamed("toxic", "label"), model).where("cast(toxic as int) <> label")
+    assert wrong.count() == 0
