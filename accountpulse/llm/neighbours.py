@@ -6,6 +6,10 @@ order, and posted with its rank in the inverted files of these pivots. A query
 gathers the postings of its own nearest pivots, which gives the footrule distance
 of the two orders; the nearest share of a block by that distance is then ranked by
 the exact inner product. Rows are indexed and searched in blocks of bounded size.
+
+Orders of pivots tell angles, but long vectors have large products at wider angles,
+too. So vectors and pivots get one more coordinate that brings all to one length,
+which makes the smallest angle to a query the largest product.
 """
 
 from __future__ import annotations
@@ -28,13 +32,20 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :nearest]
 
 
+def _level(vectors: np.ndarray, length: float) -> np.ndarray:
+    """The vectors with one more coordinate that brings each to ``length``."""
+    rest = np.sqrt(np.maximum(length**2 - np.einsum("ij,ij->i", vectors, vectors), 0))
+    return np.append(vectors, rest[:, None], axis=1)
+
+
 class PermutationIndex:
     """Inverted files of a block of distinct vectors."""
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray, nearest: int):
-        self.vectors, self.pivots = vectors, pivots
+        length = max(np.linalg.norm(x, axis=1).max(initial=0) for x in (vectors, pivots))
+        self.vectors, self.pivots = vectors, _level(pivots, length)
         self.nearest = min(nearest, len(pivots))
-        order = _nearest_pivots(vectors, pivots, self.nearest)
+        order = _nearest_pivots(_level(vectors, length), self.pivots, self.nearest)
         by_pivot = np.argsort(order, axis=None, kind="stable")
         ends = np.searchsorted(order.reshape(-1)[by_pivot], np.arange(len(pivots) + 1))
         self.files = [by_pivot[a:b] // self.nearest for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -44,7 +55,7 @@ class PermutationIndex:
         """The ``count`` vectors of the smallest footrule distance; a pivot missing from one order ranks last."""
         if count >= len(self.vectors):
             return np.arange(len(self.vectors))
-        order = _nearest_pivots(query[None, :], self.pivots, self.nearest)[0]
+        order = _nearest_pivots(np.append(query, 0.0)[None, :], self.pivots, self.nearest)[0]
         gain = np.concatenate([self.nearest - np.abs(self.ranks[p] - i) for i, p in enumerate(order)])
         # Against a distance in which all pivots are missing, each common one gains what both ranks save.
         saved = np.concatenate([self.nearest - self.ranks[p] for p in order])

@@ -36,3 +36,15 @@ def test_recall(spark, data_root):
         found.setdefault(row.query_id, set()).add(row.vec_id)
     hits = [len(found[q] & {i for i, _ in exact(ids, vectors, q, vectors[n], 20)}) / 20 for n, q in enumerate(ids.tolist()) if q % 20 == 0]
     assert len(hits) == len(found) and np.mean(hits) >= 0.9
+
+
+def test_recall_on_vectors_of_mixed_lengths(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").where("embedding is not null").orderBy("vec_id").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], dtype=float)
+    vectors *= np.random.default_rng(5).lognormal(0, 0.5, (len(ids), 1))
+    df = spark.createDataFrame(list(zip(ids.tolist(), vectors.tolist(), strict=True)), "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest_neighbours(df, df.where("vec_id % 20 = 0")).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    hits = [len(found[q] & {i for i, _ in exact(ids, vectors, q, vectors[n], 20)}) / 20 for n, q in enumerate(ids.tolist()) if q % 20 == 0]
+    assert np.mean(hits) >= 0.9
