@@ -33,6 +33,8 @@ def byte_class(separators: bytes) -> np.ndarray:
 SPACED = byte_class(b" \t\n\v\f\r")
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
 ALPHANUMERIC = byte_class(bytes(b for b in range(128) if not chr(b).isalnum()))
+# Bytes that begin no white space: ASCII white space and the lead bytes of the rest are left out.
+_FOLLOWS_SPACE = byte_class(b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")
 
 
 @dataclass(frozen=True)
@@ -145,3 +147,19 @@ def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
+
+
+def split_spaced(column: pa.Array) -> Words:
+    """Pieces that together make up the whole text, cut before each space that a word follows.
+
+    Spaces before other white space, or before characters whose first byte such white
+    space may have, are no cuts.
+    """
+    data, offsets = text_buffer(column)
+    begins = data == 32
+    begins[:-1] &= _FOLLOWS_SPACE[data[1:]]
+    begins[offsets[1:][offsets[1:] > 0] - 1] = False
+    begins[offsets[offsets < len(data)]] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(data)) if len(starts) else starts
+    return Words(_hash_spans(data, starts, _BYTE_CODES), starts, ends, np.searchsorted(starts, offsets), data)
