@@ -45,6 +45,8 @@ def test_equals_the_comparison_of_all_stretches(spark, seed):
         for _ in range(rng.randint(0, 3)):
             words = words + rng.choice(passages) + say(rng.randint(0, 9))
         rows.append((i, rng.choice([" ", "\n", " \t"]).join(words)))
+        if i % 20 == 0:
+            rows += [(i + 1000, rows[-1][1]), (i + 2000, rows[-1][1])]
     found = run(spark, rows)
     assert len(found) == len(rows) and dict(found) == expected(rows)
     assert sum(removed for _, removed, _ in dict(found).values()) > 5000
