@@ -33,6 +33,7 @@ from accountpulse.llm.words import small_batches, split_spaced, take_runs, text_
 from accountpulse.sources.storage import new_location
 
 BYTE_FILE = "byte_bpe_50k.json"
+_BATCH = 1 << 19  # bytes of text, or links, that are worked on at a time
 _LINK = "struct<a:int,b:int>"
 ALIGNMENT = f"struct<n_a:long,n_b:long,n_groups:long,groups:string,links:array<{_LINK}>>"
 
@@ -76,7 +77,7 @@ class _ByteLevel:
         ]
         lengths = np.array([len(x) for x in spoken], dtype=np.int64)
         self.tokens = _Tokens(lengths, np.cumsum(lengths) - lengths, np.frombuffer(b"".join(spoken), dtype=np.uint8))
-        self.table = ChunkTable(lambda texts: [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        self.table = ChunkTable(lambda texts: [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)], 500_000)
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         ids, bounds = self.table.ids(split_spaced(column))
@@ -106,19 +107,18 @@ def _same_bytes(ids: pa.ListArray, tokens: _Tokens, texts: pa.Array) -> np.ndarr
 
 
 def _token_ends(ids: pa.ListArray, tokens: _Tokens) -> pa.Table:
-    """The tokens of all texts with their text and the byte at which they end, packed into ``end``."""
+    """For the tokens of all texts, their place ``at`` in the row of all, and ``end``: their text and the byte they end at, packed."""
     flat, text = pc.list_flatten(ids), pc.list_parent_indices(ids)
     total = pa.concat_arrays([pa.array([0], pa.int64()), pc.cumulative_sum(tokens.spans.take(flat))])
     before = total.take(ids.offsets.slice(0, len(ids))).take(text)
     end = pc.add(pc.shift_left(text, pa.scalar(40, pa.int64())), pc.subtract(total.slice(1), before))
-    return pa.table({"end": end, "id": flat})
+    return pa.table({"end": end, "at": pa.array(np.arange(len(flat), dtype=np.int32))})
 
 
-def _join_groups(tokens: pa.Table, names: pa.Array, cuts: np.ndarray) -> pa.Array:
-    """The ids of each group, comma-joined."""
-    bounds = np.append(0, np.searchsorted(np.asarray(tokens["end"]), cuts, side="right")).astype(np.int32)
-    listed = names.take(tokens["id"].combine_chunks())
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), listed), ",")
+def _join_groups(ids: pa.Array, names: pa.Array, last: np.ndarray) -> pa.Array:
+    """The ids of each group, comma-joined; ``last`` has the place of each group's last token."""
+    bounds = pa.array(np.append(np.int32(0), last + np.int32(1)))
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, names.take(ids)), ",")
 
 
 def _align(texts: pa.Array, byte_level: _ByteLevel, pieces, piece_tokens: _Tokens) -> pa.StructArray:
@@ -129,16 +129,20 @@ def _align(texts: pa.Array, byte_level: _ByteLevel, pieces, piece_tokens: _Token
         none = pa.scalar([], a_ids.type)
         a_ids, b_ids = (pc.if_else(pa.array(fits), ids, none) for ids in (a_ids, b_ids))
     a, b = _token_ends(a_ids, byte_level.tokens), _token_ends(b_ids, piece_tokens)
-    links = a.join(b, "end", join_type="inner", right_suffix="_b", use_threads=False).sort_by("end")
-    ends = np.asarray(links["end"])
-    cuts = ends[np.append(True, ends[1:] != ends[:-1])[: len(ends)]]
+    links = a.join(b, "end", join_type="inner", right_suffix="_b", use_threads=False)
+    ends, at_a, at_b = (np.asarray(links[name]) for name in ("end", "at", "at_b"))
+    if (ends[1:] < ends[:-1]).any():
+        order = np.lexsort([at_b, at_a, ends])
+        ends, at_a, at_b = ends[order], at_a[order], at_b[order]
+    last = np.append(ends[1:] != ends[:-1], True)[: len(ends)]
     edges = np.arange(len(texts) + 1, dtype=np.int64) << 40
-    group_bounds = np.searchsorted(cuts, edges).astype(np.int32)
+    group_bounds = np.searchsorted(ends[last], edges).astype(np.int32)
     link_bounds = np.searchsorted(ends, edges).astype(np.int32)
+    flat_a, flat_b = a_ids.flatten(), b_ids.flatten()
     groups = pc.binary_join_element_wise(
-        _join_groups(a, byte_level.tokens.names, cuts), _join_groups(b, piece_tokens.names, cuts), "|"
+        _join_groups(flat_a, byte_level.tokens.names, at_a[last]), _join_groups(flat_b, piece_tokens.names, at_b[last]), "|"
     )
-    pairs = pa.StructArray.from_arrays([links["id"].combine_chunks(), links["id_b"].combine_chunks()], ["a", "b"])
+    pairs = pa.StructArray.from_arrays([flat_a.take(pa.array(at_a)), flat_b.take(pa.array(at_b))], ["a", "b"])
     columns = [
         pc.list_value_length(a_ids).cast(pa.int64()),
         pc.list_value_length(b_ids).cast(pa.int64()),
@@ -166,7 +170,7 @@ def align_tokens(texts: DataFrame, byte_path: str, piece_path: str, text: str =
     rows = texts.select(F.col(text).alias("text"), F.struct(*[c for c in texts.columns if c not in (text, alignment)] or [F.lit(None).alias("_none")]).alias("rest"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _BATCH):
             column = batch.column(0)
             yield pa.RecordBatch.from_arrays([batch.column(1), _align(column, *_tokenizers(*names))], ["rest", "alignment"])
 
@@ -175,6 +179,13 @@ def align_tokens(texts: DataFrame, byte_path: str, piece_path: str, text: str =
     return rows.mapInArrow(work, schema).select(*kept, F.col("alignment").alias(alignment))
 
 
+def _release_tokenizers() -> None:
+    """Free what an earlier stage has left in this Python worker."""
+    _tokenizers.cache_clear()
+    piece_codec.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _add_up(tables: list[pa.Table]) -> list[pa.Table]:
     return [pa.concat_tables(tables).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["a", "b", "n"])]
 
@@ -183,8 +194,9 @@ def count_links(aligned: DataFrame, alignment: str = "alignment") -> DataFrame:
     """How often each pair of tokens ends together: ``a``, ``b``, ``n``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_tokenizers()
         found: list[pa.Table] = []
-        for batch in batches:
+        for batch in small_batches(batches, "links", _BATCH):
             a, b = batch.column(0).flatten().flatten()
             found = _add_up([*found, pa.table({"a": a, "b": b, "n": pa.repeat(pa.scalar(1, pa.int64()), len(a))})])
         for table in found:
@@ -210,7 +222,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, alignment: str = "alignme
     rows = aligned.select(F.col(f"{alignment}.links").alias("links"), F.struct(*kept).alias("rest"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "links", _BATCH):
             links = batch.column(0)
             a, b = links.flatten().flatten()
             table = pa.table({"row": pc.list_parent_indices(links), "a": a, "b": b})
