@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accountpulse.sources.storage import storage_root
+
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id: partition index << 33 | row index
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order`` (ties in an arbitrary but fixed order), sorted by it."""
+    storage_root(df.sparkSession)  # names the checkpoint folder where the session doesn't
     tagged = (
         df.orderBy(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

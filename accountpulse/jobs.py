@@ -8,15 +8,17 @@ under the session's shared storage folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from accountpulse import DEFAULT_AS_OF
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountpulse.operators import approx, churn, detection, rollups, scoring, serving, signals
+from accountpulse import DEFAULT_AS_OF
+from accountpulse.operators import approx, churn, detection, outcomes, rollups, scoring, serving, signals
 from accountpulse.plans import refresh
+from accountpulse.plans.history import health_at
 from accountpulse.plans.pipeline import build_features, build_health, build_silver
-from accountpulse.sources import ingest, load_raw, storage
+from accountpulse.sources import cleanup, ingest, load_raw, read_raw, storage
 
 AS_OF = DEFAULT_AS_OF
 DASHBOARD_FILTER = {
@@ -232,6 +234,10 @@ def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quality_checks(load_raw(spark, data_dir).as_dict())
 
 
+def raw_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleanup.conform_tables(load_raw(spark, data_dir).as_dict())
+
+
 # --- churn models ------------------------------------------------------------------------
 
 def _churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +353,17 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.silver_refresh(load_raw(spark, data_dir), AS_OF)
-    return refresh.gold_refresh(spark)
+    counts = refresh.gold_refresh(spark)
+    for name in refresh.GOLD_TABLES:
+        storage.set_source(spark, "gold", name, data_dir)
+    return counts
+
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A gold table as last published from ``data_dir``; a refresh runs only if there is none."""
+    if storage.source_of(spark, "gold", name) != data_dir:
+        gold_refresh(spark, data_dir)
+    return storage.read_table(spark, "gold", name)
 
 
 def churn_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,10 +392,35 @@ def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold_refresh(spark, data_dir)
-    return serving.kpi_snapshot(storage.read_table(spark, "gold", "gold_exec_kpis"))
+    return serving.kpi_snapshot(_published(spark, data_dir, "gold_exec_kpis"))
 
 
 def segment_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold_refresh(spark, data_dir)
-    return storage.read_table(spark, "gold", "gold_risk_segments")
+    return _published(spark, data_dir, "gold_risk_segments")
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.dashboard_refresh(_published(spark, data_dir, "gold_account_health"))
+
+
+# --- real churn outcomes ------------------------------------------------------------------------
+
+def _status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "subscription_history")
+
+
+def monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.monthly_churn(load_raw(spark, data_dir).accounts, _status_history(spark, data_dir), "2025-03", "2025-05")
+
+
+def risk_band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk bands of two past dates against the accounts lost in the 30 days after them."""
+    days = [dt.date(2025, 4, 1), dt.date(2025, 5, 1)]
+    health = health_at(load_raw(spark, data_dir), days)
+    return outcomes.band_backtest(health, outcomes.outcomes(_status_history(spark, data_dir), days))
+
+
+def churn_outcome_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on April's churn, test on May's, and score the accounts of June 1."""
+    days = [dt.date.fromisoformat(day) for day in BACKFILL_DATES]
+    return refresh.outcome_model_refresh(load_raw(spark, data_dir), _status_history(spark, data_dir), *days)

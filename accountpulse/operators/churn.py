@@ -49,14 +49,17 @@ def label_distribution(labelled: DataFrame) -> DataFrame:
     return counts.withColumn("churn_rate", rate.cast(T.DoubleType())).orderBy(LABEL)
 
 
-def churn_features(health: DataFrame) -> DataFrame:
-    """Eleven numeric signals and a payment-issue flag as doubles (nulls as 0), with account id and label."""
+def churn_features(health: DataFrame, label: Column | None = None) -> DataFrame:
+    """Eleven numeric signals and a payment-issue flag as doubles (nulls as 0), with account id and label.
+
+    The label is that of the rule band unless ``label`` gives another.
+    """
     payment = F.when(F.col("payment_status").isin(*PAYMENT_ISSUES), 1.0).otherwise(0.0)
     cols = [
         F.coalesce((payment if f == "payment_issue" else F.col(f)).cast(T.DoubleType()), F.lit(0.0)).alias(f)
         for f in FEATURES
     ]
-    return health.select("account_id", *cols, _label().alias(LABEL))
+    return health.select("account_id", *cols, (_label() if label is None else label).alias(LABEL))
 
 
 # Rows are hashed and ordered by these columns alone, so that further columns change no split and no layout.

@@ -111,6 +111,47 @@ def exec_summary(filtered: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_figures(filtered: DataFrame) -> DataFrame:
+    """Every figure of the dashboard page as ``panel``, ``item``, ``churn_risk_band`` and ``value``, from one pass over the rows.
+
+    Headline numbers and portfolio measures have the band ``All``, and are 0 if no row
+    matches. The charts have one value per segment or plan and band that occurs.
+    """
+    at_risk = F.sum(F.when(_at_risk(), F.col("arr")))
+    grouped = filtered.groupingSets(
+        [[], ["segment", "churn_risk_band"], ["plan_tier", "churn_risk_band"]], "segment", "plan_tier", "churn_risk_band"
+    ).agg(
+        F.grouping_id().alias("set"),
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("arr").alias("total_arr"),
+        at_risk.alias("arr_at_risk"),
+        F.avg("health_score").alias("avg_health_score"),
+        F.count(F.when(F.col("churn_risk_band") == "High", 1)).alias("high_risk"),
+        F.count(F.when(F.col("active_users_30d") == 0, 1)).alias("inactive_accounts"),
+        F.count(F.when(F.col("payment_status").isin(*PAYMENT_ISSUES), 1)).alias("payment_issues"),
+    )
+    pct = (100.0 * F.col("high_risk") / F.col("accounts")).alias("pct_high_risk")
+    figure = lambda panel, item, band, value: F.struct(
+        F.lit(panel).alias("panel"), item.alias("item"), band.alias("churn_risk_band"), F.coalesce(value.cast("double"), F.lit(0.0)).alias("value")
+    )
+    band = F.col("churn_risk_band")
+    measures = {
+        "kpi": {"total_arr": F.col("total_arr"), "avg_health_score": F.col("avg_health_score"), "pct_high_risk": pct, "arr_at_risk": F.col("arr_at_risk")},
+        "summary": {name: F.col(name) for name in ("accounts", "high_risk", "inactive_accounts", "payment_issues")},
+    }
+    overall = [figure(panel, F.lit(item), F.lit("All"), value) for panel, items in measures.items() for item, value in items.items()]
+    # Bits of the set: 4 without segment, 2 without plan, 1 without band.
+    charts = F.when(F.col("set") == 7, F.array(*overall)).when(
+        F.col("set") == 2, F.array(figure("risk_by_segment", F.col("segment"), band, F.col("accounts")))
+    ).when((F.col("set") == 4) & _at_risk(), F.array(figure("arr_at_risk_by_plan", F.col("plan_tier"), band, F.col("total_arr"))))
+    found = grouped.select(F.inline(charts))
+    # No row at all has no overall group either.
+    names = filtered.sparkSession.createDataFrame([(p, i, "All", 0.0) for p, items in measures.items() for i in items], found.schema)
+    keys = ["panel", "item", "churn_risk_band"]
+    missing = names.join(found.where("churn_risk_band = 'All'").select(*keys), keys, "left_anti")
+    return found.union(missing)
+
+
 def _half_even_div(num: Column, den: Column) -> Column:
     """``num / den`` rounded half to even, for integers with ``den > 0``."""
     q = floor_div(num, den)
@@ -264,3 +305,25 @@ TOP_HIGH_RISK_ACCOUNTS_SQL = """
 SELECT account_name, segment, arr, health_score, churn_risk_band, risk_reason, next_best_action
 FROM health WHERE churn_risk_band = 'High' ORDER BY arr DESC NULLS LAST, account_id LIMIT 20
 """
+
+DASHBOARD_FIGURES_SQL = """
+WITH measures AS (
+    SELECT COUNT(*) AS accounts, COALESCE(SUM(arr), 0) AS total_arr, COALESCE(AVG(health_score), 0) AS avg_health_score,
+           COUNT(*) FILTER (churn_risk_band = 'High') AS high_risk,
+           COALESCE(SUM(arr) FILTER (churn_risk_band IN ('High', 'Medium')), 0) AS arr_at_risk,
+           COUNT(*) FILTER (active_users_30d = 0) AS inactive_accounts,
+           COUNT(*) FILTER (payment_status IN ('Overdue', 'Failed')) AS payment_issues
+    FROM health
+)
+SELECT 'kpi' AS panel, 'total_arr' AS item, 'All' AS churn_risk_band, CAST(total_arr AS DOUBLE) AS value FROM measures
+UNION ALL SELECT 'kpi', 'avg_health_score', 'All', avg_health_score FROM measures
+UNION ALL SELECT 'kpi', 'pct_high_risk', 'All', CASE WHEN accounts = 0 THEN 0 ELSE 100.0 * high_risk / accounts END FROM measures
+UNION ALL SELECT 'kpi', 'arr_at_risk', 'All', arr_at_risk FROM measures
+UNION ALL SELECT 'summary', 'accounts', 'All', accounts FROM measures
+UNION ALL SELECT 'summary', 'high_risk', 'All', high_risk FROM measures
+UNION ALL SELECT 'summary', 'inactive_accounts', 'All', inactive_accounts FROM measures
+UNION ALL SELECT 'summary', 'payment_issues', 'All', payment_issues FROM measures
+UNION ALL SELECT 'risk_by_segment', segment, churn_risk_band, COUNT(*) FROM health GROUP BY 2, 3
+UNION ALL SELECT 'arr_at_risk_by_plan', plan_tier, churn_risk_band, COALESCE(SUM(arr), 0) FROM health
+          WHERE churn_risk_band IN ('High', 'Medium') GROUP BY 2, 3
+"""

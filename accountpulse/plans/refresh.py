@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accountpulse.config import DEFAULT_CONFIG, ScoringConfig
-from accountpulse.functions import leading_date
-from accountpulse.operators import churn, rollups, scoring
-from accountpulse.plans.pipeline import Silver, build_health, build_silver, features_from_silver
+from accountpulse.operators import churn, rollups, scoring, serving
+from accountpulse.operators.outcomes import outcomes
+from accountpulse.plans.history import health_at
+from accountpulse.plans.pipeline import Silver, build_silver, features_from_silver
 from accountpulse.sources.raw import RawTables
 from accountpulse.sources.storage import ensure_layers, read_table, row_counts, write_table
 
@@ -27,6 +28,9 @@ SILVER_TABLES = (
 )
 
 
+GOLD_TABLES = ("gold_account_health", "gold_exec_kpis", "gold_risk_segments")
+
+
 def _published_counts(spark: SparkSession, layer: str, names: tuple[str, ...]) -> DataFrame:
     return row_counts({name: read_table(spark, layer, name) for name in names})
 
@@ -60,7 +64,7 @@ def gold_refresh(spark: SparkSession, cfg: ScoringConfig = DEFAULT_CONFIG) -> Da
     stored = read_table(spark, "gold", "gold_account_health")
     write_table(rollups.exec_kpis(stored), "gold", "gold_exec_kpis")
     write_table(rollups.risk_segments(stored), "gold", "gold_risk_segments")
-    return _published_counts(spark, "gold", ("gold_account_health", "gold_exec_kpis", "gold_risk_segments"))
+    return _published_counts(spark, "gold", GOLD_TABLES)
 
 
 def publish_predictions(predictions: DataFrame, name: str = "gold_account_risk_predictions") -> DataFrame:
@@ -156,46 +160,75 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def restrict_to(raw: RawTables, as_of: dt.date) -> RawTables:
-    """Raw tables as they stood at ``as_of``: later events and tickets ignored, later logins unknown."""
-    events = raw.product_events
-    tickets = raw.support_tickets
-    users = raw.account_users
-    login = leading_date(users, "last_login_at")
-    return RawTables(
-        accounts=raw.accounts,
-        account_users=users.withColumn("last_login_at", F.when(~(login > F.lit(as_of)) | login.isNull(), F.col("last_login_at"))),
-        product_events=events.filter(F.coalesce(leading_date(events, "event_time") <= F.lit(as_of), F.lit(True))),
-        subscriptions=raw.subscriptions,
-        support_tickets=tickets.filter(F.coalesce(leading_date(tickets, "created_at") <= F.lit(as_of), F.lit(True))),
-    )
-
-
 def health_backfill(raw: RawTables, dates: list[str | dt.date], cfg: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Health as of each date, using only what was known then; one snapshot per date in ``gold.health_history``.
 
-    Each date's snapshot is written as its own partition and replaces only that
-    date's earlier snapshot. Each date reads only its own trailing windows of
-    events and tickets (pushed down to the scan).
+    Each date's snapshot is a partition of its own, and a rerun replaces it, also if no
+    account is left. All dates are scored from one scan of the raw tables.
     """
     spark = raw.accounts.sparkSession
     days = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in dates]
-    snaps = []
-    for d in days:
-        h = build_health(restrict_to(raw, d), d, cfg)
-        snaps.append(h.select(F.lit(d).alias("as_of"), "account_id", "health_score", "churn_risk_band", "risk_reason"))
-    history = _union(snaps)
+    columns = ["account_id", "health_score", "churn_risk_band", "risk_reason", "as_of"]
+    # A row without an account marks each date as written, so that an empty snapshot replaces an earlier one.
+    marks = spark.createDataFrame([(d,) for d in days], "as_of date").select(*[F.col("as_of") if c == "as_of" else F.lit(None).alias(c) for c in columns])
     ensure_layers(spark, ("gold",))
     (
-        history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of")
+        health_at(raw, days, cfg).select(*columns).union(marks)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of")
         .format("parquet").save(_history_path(spark))
     )
     stored = spark.read.schema(
         "account_id string, health_score double, churn_risk_band string, risk_reason string, as_of date"
-    ).parquet(_history_path(spark))
+    ).parquet(_history_path(spark)).where("account_id is not null")
     return stored.filter(F.col("as_of").isin(*days)).select("as_of", "account_id", "health_score", "churn_risk_band", "risk_reason")
 
 
+def outcome_model_refresh(raw: RawTables, history: DataFrame, train: dt.date, test: dt.date, today: dt.date, seed: int = 42) -> DataFrame:
+    """Train the forest on who churned within 30 days of ``train``, test it on ``test``, and score the accounts of ``today``.
+
+    Each date's features are those known then, and only accounts that were customers on
+    it take part. Publishes ``gold.churn_outcome_scores`` (today's scores) and
+    ``gold.churn_outcome_report`` (precision, recall, F1 and ROC-AUC on the test date).
+    Returns test and today's rows with ``churned_30d`` (null for today) and
+    ``churn_probability``; without any training rows that is 0.
+    """
+    spark = raw.accounts.sparkSession
+    ensure_layers(spark, ("gold",))
+    known = health_at(raw, [train, test, today]).join(outcomes(history, [train, test, today]), ["as_of", "account_id"])
+    write_table(known, "gold", "churn_outcome_rows")
+    known = read_table(spark, "gold", "churn_outcome_rows")
+    features = lambda day: churn.churn_features(known.where(F.col("as_of") == F.lit(day)), F.col("churned"))
+    training = features(train)
+    counts = churn.class_counts(training)
+    if counts:
+        model = churn.fit_forest(churn.balanced_weights(training, counts), seed=seed)
+        score = lambda rows: churn.predict_probability(model, rows, "churn_probability")
+    else:
+        score = lambda rows: rows.withColumn("churn_probability", F.lit(0.0))
+    columns = lambda day, label: [F.lit(day).alias("as_of"), "account_id", label.cast("int").alias("churned_30d"), "churn_probability"]
+    tested = score(features(test)).select(*columns(test, F.col(churn.LABEL)))
+    write_table(tested, "gold", "churn_outcome_test")
+    write_table(score(features(today)).select(*columns(today, F.lit(None))), "gold", "churn_outcome_scores")
+    tested = read_table(spark, "gold", "churn_outcome_test")
+    predicted = tested.select(F.col("churned_30d").alias(churn.LABEL), (F.col("churn_probability") > 0.5).cast("int").alias("prediction"))
+    report = churn.classification_report(predicted).where("row_label = '1'").select("precision", "recall", "f1_score", "support")
+    auc = churn.roc_auc(tested, "churn_probability", "churned_30d")
+    write_table(report.withColumn("roc_auc", F.lit(auc).cast("double")), "gold", "churn_outcome_report")
+    return tested.union(read_table(spark, "gold", "churn_outcome_scores"))
+
+
+def dashboard_refresh(health: DataFrame, **filters: list[str]) -> DataFrame:
+    """All figures of the dashboard for one filter selection, from the published table ``health`` alone.
+
+    Also writes ``gold.dashboard_accounts``, the chosen accounts with the worst health
+    first, and ``gold.dashboard_points``, the points of the chart of scores and revenue.
+    """
+    chosen = serving.filter_accounts(health, **filters)
+    write_table(serving.accounts_worst_first(chosen), "gold", "dashboard_accounts")
+    write_table(serving.score_vs_arr(chosen), "gold", "dashboard_points")
+    return serving.dashboard_figures(chosen)
+
+
 def _history_path(spark: SparkSession) -> str:
     from accountpulse.sources.storage import table_location
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from accountpulse.sources.schemas import RAW_SCHEMAS
+from accountpulse.sources.schemas import EXPORT_SCHEMAS, RAW_SCHEMAS
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
@@ -27,7 +27,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     typed dates or timestamps. Extra columns are dropped; a missing column or
     an incompatible type raises :class:`SchemaMismatch`.
     """
-    declared = RAW_SCHEMAS[name]
+    declared = EXPORT_SCHEMAS[name]
     actual = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in declared.fields:

@@ -37,6 +37,12 @@ SUPPORT_TICKETS = _schema(
     ("category", _S), ("resolution_hours", _L), ("csat_score", _D), ("status", _S),
 )
 
+SUBSCRIPTION_HISTORY = _schema(
+    ("change_id", _L), ("subscription_id", _S), ("account_id", _S), ("contract_status", _S),
+    ("started_on", _S), ("ended_on", _S),
+)
+
+# The five exports that accounts are scored from.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "account_users": ACCOUNT_USERS,
@@ -45,6 +51,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "support_tickets": SUPPORT_TICKETS,
 }
 
+# All exports; the status history tells what became of accounts, and no score reads it.
+EXPORT_SCHEMAS = RAW_SCHEMAS | {"subscription_history": SUBSCRIPTION_HISTORY}
+
 # Columns holding a calendar date (yyyy-MM-dd) or a time (yyyy-MM-ddTHH:mm:ss), per table.
 DATE_COLUMNS: dict[str, tuple[str, ...]] = {
     "accounts": ("start_date", "renewal_date"),

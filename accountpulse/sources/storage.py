@@ -22,6 +22,7 @@ LAYERS = {
     "gold": "Business-ready health scores, rollups and predictions",
 }
 _ROOT_KEY = "spark.checkpoint.dir"
+_SOURCE_KEY = "accountpulse.source"
 _local_roots: dict[str, str] = {}  # by application, where the session names no folder
 
 
@@ -77,6 +78,19 @@ def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(spark, layer, name))
 
 
+def set_source(spark: SparkSession, layer: str, name: str, source: str) -> None:
+    """Note in table ``layer.name`` what it was built from."""
+    text = source.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {layer}.{name} SET TBLPROPERTIES ('{_SOURCE_KEY}' = '{text}')")
+
+
+def source_of(spark: SparkSession, layer: str, name: str) -> str | None:
+    """What table ``layer.name`` was built from, if this session knows it."""
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
+        return None
+    return dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {layer}.{name}").collect())).get(_SOURCE_KEY)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Parquet files under ``path``, or no rows if the path doesn't exist yet; any other failure is raised."""
     try:

@@ -2,7 +2,7 @@ import math
 
 import duckdb
 
-RAW = ("accounts", "account_users", "product_events", "subscriptions", "support_tickets")
+RAW = ("accounts", "account_users", "product_events", "subscriptions", "support_tickets", "subscription_history")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,8 +6,8 @@ import duckdb
 import pytest
 
 from accountpulse import jobs
-from accountpulse.operators import detection, rollups, serving, signals
-from accountpulse.sources import ingest, storage
+from accountpulse.operators import detection, outcomes, rollups, serving, signals
+from accountpulse.sources import cleanup, ingest, storage
 from tests.helpers import duck, norm_rows
 
 CASES = {
@@ -21,6 +21,8 @@ CASES = {
     "usage_drop_detection": (jobs.usage_drop_detection, detection.USAGE_DROP_DETECTION_SQL),
     "layer_row_counts": (jobs.layer_row_counts, storage.LAYER_ROW_COUNTS_SQL),
     "bronze_quality_report": (jobs.bronze_quality_report, ingest.BRONZE_QUALITY_REPORT_SQL),
+    "monthly_churn": (jobs.monthly_churn, outcomes.MONTHLY_CHURN_SQL),
+    "raw_conform": (jobs.raw_conform, cleanup.RAW_CONFORM_SQL),
     "bronze_ingest": (jobs.bronze_ingest, ingest.BRONZE_INGEST_SQL),
 }
 
@@ -45,6 +47,7 @@ HEALTH_CASES = {
     "filter_options": (serving.filter_options, serving.FILTER_OPTIONS_SQL),
     "filtered_kpis": (_filtered(serving.filtered_kpis), serving.FILTERED_KPIS_SQL),
     "exec_summary": (_filtered(lambda rows: serving.exec_summary(rows).drop("_score10")), serving.EXEC_SUMMARY_SQL),
+    "dashboard_figures": (serving.dashboard_figures, serving.DASHBOARD_FIGURES_SQL),
     "risk_badge": (serving.risk_badge, serving.RISK_BADGE_SQL),
     "score_vs_arr": (serving.score_vs_arr, serving.SCORE_VS_ARR_SQL),
     "top_high_risk_accounts": (serving.top_high_risk_accounts, serving.TOP_HIGH_RISK_ACCOUNTS_SQL),
