@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +25,8 @@ from accountpulse.sources.schemas import PRODUCT_EVENTS, SUPPORT_TICKETS
 from accountpulse.sources.storage import ensure_layers, read_or_empty, storage_root, table_location, write_table
 
 EVENT_COLUMNS = [f.name for f in PRODUCT_EVENTS.fields]
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -53,7 +55,13 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 class EventIngest:
-    """Continuous bronze load of product events: first delivery of each event id wins, bad times quarantined."""
+    """Continuous bronze load of product events: first delivery of each event id wins, bad times quarantined.
+
+    What was delivered before is keyed state of the stream, kept on disk by RocksDB, so a
+    batch looks up its own ids only, however many were accepted before. The state of an
+    id is its first delivery. Rows with unreadable times are keyed by their place in the
+    stream, so each of them is set aside once.
+    """
 
     def __init__(self, spark: SparkSession, name: str = "stream_product_events"):
         ensure_layers(spark, ("bronze",))
@@ -62,27 +70,37 @@ class EventIngest:
         self.accepted_path = table_location(spark, "bronze", name)
         self.quarantine_path = table_location(spark, "bronze", f"{name}_quarantine")
 
-    def _earlier_ids(self, batch_id: int) -> DataFrame:
-        stored = read_or_empty(self.spark, self.accepted_path, "event_id string, batch_id bigint")
-        return stored.filter(F.col("batch_id") < batch_id).select("event_id")
+    @staticmethod
+    def first_deliveries(stream: DataFrame) -> DataFrame:
+        """The rows that a batch delivers for the first time, as ``event``; ``unreadable`` says that the time is no time."""
+        place = F.struct("_file_time", "_file", "_row")
+        keyed = stream.withColumns({
+            "unreadable": valid_timestamp(stream, "event_time").isNull(),
+            "_batch_time": F.current_timestamp(),  # the same for all rows of a batch, also when it is run again
+        }).withColumn("_key", F.when(F.col("unreadable"), F.to_json(place)).otherwise(F.col("event_id")))
+        known = keyed.groupBy("unreadable", "_key").agg(
+            F.min_by(F.struct(*EVENT_COLUMNS), place).alias("event"), F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last")
+        )
+        return known.where("_first = _last").select("unreadable", "event")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ts = valid_timestamp(batch, "event_time")
-        tagged = batch.withColumn("_ts", ts)
-        bad = tagged.filter(F.col("_ts").isNull()).select(*EVENT_COLUMNS)
-        _overwrite_batch(bad, self.quarantine_path, batch_id)
-        good = tagged.filter(F.col("_ts").isNotNull())
-        # First delivery inside the batch, by arrival position; then drop ids accepted by earlier batches.
-        first = Window.partitionBy("event_id").orderBy("_file_time", "_file", "_row")
-        firsts = good.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1)
-        fresh = firsts.join(self._earlier_ids(batch_id), "event_id", "left_anti")
-        out = fresh.select(*[F.col("_ts").alias("event_time") if c == "event_time" else F.col(c) for c in EVENT_COLUMNS])
-        _overwrite_batch(out, self.accepted_path, batch_id)
+        batch = batch.persist()
+        _overwrite_batch(batch.where("unreadable").select("event.*"), self.quarantine_path, batch_id)
+        events = batch.where("not unreadable").select("event.*")
+        _overwrite_batch(events.withColumn("event_time", valid_timestamp(events, "event_time")), self.accepted_path, batch_id)
+        batch.unpersist()
 
     def start(self, landing_dir: str, available_now: bool = True) -> StreamingQuery:
-        stream = file_stream(self.spark, landing_dir, PRODUCT_EVENTS)
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", _checkpoint(self.spark, self.name))
-        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+        fresh = self.first_deliveries(file_stream(self.spark, landing_dir, PRODUCT_EVENTS))
+        writer = fresh.writeStream.outputMode("update").foreachBatch(self.process)
+        writer = writer.option("checkpointLocation", _checkpoint(self.spark, self.name))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        before = self.spark.conf.get(_STATE_STORE, None)
+        self.spark.conf.set(_STATE_STORE, _ROCKSDB)  # a query keeps the setting that it starts with
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(_STATE_STORE) if before is None else self.spark.conf.set(_STATE_STORE, before)
 
     def accepted(self) -> DataFrame:
         schema = T.StructType(

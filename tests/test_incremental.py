@@ -26,15 +26,16 @@ EVENTS = [
 COLS = "event_id string, event_time string, account_id string, user_id string, event_type string, feature_name string, session_minutes bigint, device_type string"
 
 
-def _land(spark, rows, slices):
-    landing = tempfile.mkdtemp(prefix="landing-")
+def _land(spark, rows, slices, landing=None, start=0):
+    landing = landing or tempfile.mkdtemp(prefix="landing-")
     per = max(1, len(rows) // slices)
     for k in range(slices):
         part = rows[k * per:(k + 1) * per] if k < slices - 1 else rows[k * per:]
         df = spark.createDataFrame(part, COLS).coalesce(1)
-        out = os.path.join(landing, f"_tmp{k}")
+        out = os.path.join(landing, f"_tmp{k + start}")
         df.write.parquet(out)
         (name,) = [f for f in os.listdir(out) if f.endswith(".parquet")]
+        k += start
         dst = os.path.join(landing, f"slice-{k:03d}.parquet")
         os.rename(os.path.join(out, name), dst)
         os.utime(dst, (1_700_000_000 + k, 1_700_000_000 + k))
@@ -64,6 +65,12 @@ def test_stream_ingest_keeps_first_delivery_and_quarantines(spark):
     # A restart with no new files changes nothing.
     job.start(landing).awaitTermination()
     assert job.accepted().count() == 4 and job.quarantined().count() == 2
+    # After a restart the first delivery still wins, and a repeated bad row is set aside once more.
+    later = [("e1", "2025-05-09T10:00:00", "A", "u8", "login", "Alerts", 7, "Desktop"), EVENTS[3], ("e7", *EVENTS[0][1:]), ("e7", *EVENTS[1][1:])]
+    _land(spark, later, 1, landing, start=3)
+    EventIngest(spark, job.name).start(landing).awaitTermination()
+    got = {r["event_id"]: r["user_id"] for r in job.accepted().collect()}
+    assert job.accepted().count() == 5 and got["e1"] == "u1" and got["e7"] == "u1" and job.quarantined().count() == 3
 
 
 def test_stream_usage_daily_counts_everything(spark):

@@ -1,6 +1,8 @@
 """Jobs that write tables or read published ones."""
 
 import os
+import subprocess
+import sys
 
 from accountpulse import jobs
 from accountpulse.operators import serving
@@ -57,3 +59,16 @@ def test_dropped_tables_are_gone(spark):
     storage.drop_table(spark, "bronze", "short_lived")
     storage.drop_table(spark, "bronze", "short_lived")
     assert not spark.catalog.tableExists("bronze.short_lived")
+
+
+def test_ranked_lists_need_no_checkpoint_setting(data_root, tmp_path):
+    """With Spark's own defaults, no session names a folder for checkpoints."""
+    code = f"""
+from pyspark.sql import SparkSession
+from accountpulse import jobs
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+assert spark.sparkContext.getCheckpointDir() is None
+assert jobs.account_picker(spark, {os.path.join(data_root, "sf0.001")!r}).count() > 0
+"""
+    settings = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", code], env=settings, check=True, timeout=300)
