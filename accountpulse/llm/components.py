@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accountpulse.sources.storage import storage_root
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of ``edges`` (columns ``a`` and ``b``): nodes are connected if they have the same ``label``.
@@ -12,8 +14,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each round every node joins its smallest neighbour and the graph shrinks to
     the nodes that others have joined, until no edge is left. Node ids should be
     hashes: along sorted ids few nodes would merge at a time. The tables of each
-    round are checkpointed.
+    round are checkpointed, on the way down and on the way back up, so no plan grows
+    with the number of rounds.
     """
+    storage_root(edges.sparkSession)
     edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
     rounds = []
     while not edges.isEmpty():
@@ -30,5 +34,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = rounds.pop()
     while rounds:
         later = labels.select(F.col("node").alias("label"), F.col("label").alias("last"))
-        labels = rounds.pop().join(later, "label", "left").select("node", F.coalesce("last", "label").alias("label"))
+        labels = rounds.pop().join(later, "label", "left").select("node", F.coalesce("last", "label").alias("label")).checkpoint()
     return labels

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from accountpulse.llm.components import connected_components
 from accountpulse.llm.words import SPACED, gram_hashes, mix, small_batches, split_words, take_runs
+from accountpulse.sources.storage import storage_root
 
 SHINGLE = 5
 _SHARD_ENTRIES = 2_000_000
@@ -376,7 +377,9 @@ def _verified(texts: DataFrame, labels: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
     keys = ["label", "x", "y"]
-    return parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long")
+    links = parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long").checkpoint()
+    chosen.destroy()
+    return links
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -387,6 +390,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     a-z. Null, empty and wordless texts have no shingles and link with nothing.
     Repeated rows stay. Sets are told apart by 64-bit hashes.
     """
+    storage_root(documents.sparkSession)
     texts = documents.select(F.col(text))
     with_id = documents.select(F.col(doc_id).alias("doc_id"), F.col(text))
 
@@ -401,6 +405,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     total = sum(row.total for row in counts)
     common = documents.sparkSession.sparkContext.broadcast(_common_shingles(texts, total))
     pairs = _candidates(texts, total, Signatures({row.band: row.sets for row in counts}), common).checkpoint()
+    common.destroy()
     sizes = measured.groupBy("node").agg(F.max("n_shingles").alias("size"))
     sets = measured.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
     one, other = (sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(x * 2)) for x in "ab")
