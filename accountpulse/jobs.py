@@ -9,11 +9,13 @@ under the session's shared storage folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountpulse import DEFAULT_AS_OF
+from accountpulse.config import ScoringConfig
 from accountpulse.operators import approx, churn, detection, outcomes, rollups, scoring, serving, signals
 from accountpulse.plans import refresh
 from accountpulse.plans.history import health_at
@@ -385,6 +387,17 @@ def bronze_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.row_counts({name: storage.read_table(spark, "bronze", f"generated_{name}") for name in tables})
 
 
+def health_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.health_trend(health_at(load_raw(spark, data_dir), BACKFILL_DATES))
+
+
+def weight_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moving weight from usage to growth and relationship would change."""
+    usage, support, growth, relationship = (Fraction(n, 100) for n in (30, 30, 20, 20))
+    proposed = ScoringConfig(usage_weight=usage, support_weight=support, growth_weight=growth, relationship_weight=relationship)
+    return scoring.weight_change_impact(_features(spark, data_dir), proposed)
+
+
 # --- dashboard reads of published tables ----------------------------------------------------
 
 def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,6 +147,28 @@ def arr_at_risk_by_plan(health: DataFrame) -> DataFrame:
     )
 
 
+def health_trend(history: DataFrame) -> DataFrame:
+    """Per account and date of ``history`` but the first: score and band, those of the date before, and whether the band got worse.
+
+    ``history`` has health rows with ``as_of``. An account with several rows on a date
+    counts once, with its lowest score and its worst band.
+    """
+    worst_to_best = F.array(*[F.lit(band) for band in BANDS])
+    rank = F.min(F.array_position(worst_to_best, F.col("churn_risk_band")).cast("int")).alias("rank")
+    daily = history.groupBy("account_id", "as_of").agg(F.min("health_score").alias("health_score"), rank)
+    before = lambda name: F.lag(name).over(Window.partitionBy("account_id").orderBy("as_of"))
+    known = daily.withColumns({
+        "previous_as_of": before("as_of"), "previous_health_score": before("health_score"), "previous_rank": before("rank"),
+    }).where("previous_as_of is not null")
+    band = lambda name: F.element_at(worst_to_best, F.col(name))
+    return known.select(
+        "account_id", "as_of", "previous_as_of", "health_score", "previous_health_score",
+        F.round(F.col("health_score") - F.col("previous_health_score"), 1).alias("score_change"),
+        band("rank").alias("churn_risk_band"), band("previous_rank").alias("previous_risk_band"),
+        (F.col("rank") < F.col("previous_rank")).alias("is_deteriorating"),
+    )
+
+
 def _plan_rank() -> Column:
     pos = F.array_position(F.array(*[F.lit(p) for p in PLAN_ORDER]), F.col("plan_tier"))
     return F.when(pos > 0, pos).otherwise(F.lit(len(PLAN_ORDER) + 1))

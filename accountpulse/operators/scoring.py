@@ -274,6 +274,23 @@ def account_health(features: DataFrame, cfg: ScoringConfig = DEFAULT_CONFIG) ->
     return with_verdict(with_scores(features, cfg), cfg).select(*HEALTH_COLUMNS)
 
 
+def weight_change_impact(features: DataFrame, proposed: ScoringConfig, current: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Accounts and ARR that each pair of risk bands, under the ``current`` and the ``proposed`` rules, holds.
+
+    Both scores come from the same feature rows in one pass; the means are of the
+    unrounded composite.
+    """
+    now = with_verdict(with_scores(features, current), current)
+    now = now.select(*features.columns, F.col("churn_risk_band").alias("current_band"), F.col("health_raw").alias("current_score"))
+    both = with_verdict(with_scores(now, proposed), proposed)
+    return both.groupBy("current_band", F.col("churn_risk_band").alias("proposed_band")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.coalesce(F.sum("arr"), F.lit(0).cast("long")).alias("arr"),
+        F.avg("current_score").alias("avg_current_score"),
+        F.avg("health_raw").alias("avg_proposed_score"),
+    )
+
+
 def usage_score(features: DataFrame) -> DataFrame:
     return with_scores(features).select("account_id", "usage_score")
 

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from accountpulse import jobs
+from accountpulse.config import ScoringConfig
 from accountpulse.functions import leading_date
+from accountpulse.operators import rollups, scoring
 from accountpulse.operators.outcomes import month_starts, monthly_churn, outcomes, retention
 from accountpulse.plans.history import health_at
 from accountpulse.plans.pipeline import build_health
@@ -121,3 +123,24 @@ def test_outcome_model_of_one_label(spark, data_root, gone):
     found = outcome_model_refresh(raw, history, *DAYS)
     assert found.count() == (0 if gone else 2 * health_at(raw, DAYS[:1]).count())
     assert found.where("churn_probability <> 0").count() == 0
+
+
+def test_trend_of_worst_rows(spark):
+    rows = [("A", 0, 70.0, "Low"), ("A", 1, 50.3, "High"), ("A", 1, 40.1, "Medium"), ("A", 2, 60.0, "Medium"), ("B", 0, 10.0, "High"), ("B", 1, 10.0, "High"), ("B", 2, 9.9, "High")]
+    history = spark.createDataFrame([(a, DAYS[i], score, band) for a, i, score, band in rows], "account_id string, as_of date, health_score double, churn_risk_band string")
+    found = [tuple(r) for r in rollups.health_trend(history).orderBy("account_id", "as_of").collect()]
+    assert found == [
+        ("A", DAYS[1], DAYS[0], 40.1, 70.0, -29.9, "High", "Low", True), ("A", DAYS[2], DAYS[1], 60.0, 40.1, 19.9, "Medium", "High", False),
+        ("B", DAYS[1], DAYS[0], 10.0, 10.0, 0.0, "High", "High", False), ("B", DAYS[2], DAYS[1], 9.9, 10.0, -0.1, "High", "High", False),
+    ]
+
+
+def test_weight_changes_move_accounts_between_bands(spark, data_root):
+    d = os.path.join(data_root, "sf0.1")
+    same = scoring.weight_change_impact(jobs.account_features(spark, d), ScoringConfig()).collect()
+    moved = jobs.weight_change_impact(spark, d).collect()
+    profile = {r.churn_risk_band: r.accounts for r in jobs.band_profile(spark, d).collect()}
+    assert all(r.current_band == r.proposed_band and r.avg_current_score == r.avg_proposed_score for r in same)
+    for rows in (same, moved):
+        assert {band: sum(r.accounts for r in rows if r.current_band == band) for band in profile} == profile
+    assert any(r.avg_current_score != r.avg_proposed_score for r in moved)
