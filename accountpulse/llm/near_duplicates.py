@@ -39,7 +39,7 @@ _COMMON_FROM = 64  # documents
 _FIRST_BAND = 8
 _GROUP_SHINGLES = 4_000_000
 _BUCKETS = 256
-_SMALL_ENTRY = 32  # sets of an index entry up to which each pair is a candidate of its own
+_SMALL_ENTRY = 8  # sets of an index entry up to which each pair is a candidate of its own
 _CHANCE = 0.02  # that a set holds a given shingle of another, for the more frequent shingles
 
 
