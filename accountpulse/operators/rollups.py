@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accountpulse.config import AT_RISK_BANDS, PLAN_ORDER
+from accountpulse.config import AT_RISK_BANDS, BANDS, PLAN_ORDER
 from accountpulse.functions import round_half_up_ratio
 
 
