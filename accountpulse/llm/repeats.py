@@ -186,7 +186,10 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame, spans: str = "surplus", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Cut the word ranges in column ``spans`` of ``passages`` out of the texts; all rows and columns stay."""
+    """Cut the word ranges in column ``spans`` of ``passages`` out of the texts; all rows and columns stay.
+
+    Of rows that share an id but not the text, each is cut only where its own text goes on to the range's end.
+    """
     schema = documents.schema
     chosen = passages.select(F.col("doc_id").alias("_passage_doc"), F.col(spans).alias("_passage_spans"))
     joined = documents.join(chosen, documents[doc_id] == F.col("_passage_doc"), "left").drop("_passage_doc")
@@ -199,7 +202,7 @@ def cut_passages(documents: DataFrame, passages: DataFrame, spans: str = "surplu
                 words = split_words(pa.array([texts[row]], pa.string()), ALPHANUMERIC)
                 data, edges = words.data.tobytes(), np.append(words.starts, len(words.data)).tolist()
                 kept, after = [], 0
-                for span in cuts[row]:
+                for span in (span for span in cuts[row] if span["end"] < len(edges)):
                     kept.append(data[after : edges[span["start"]]])
                     after = edges[span["end"]]
                 texts[row] = b"".join([*kept, data[after:]]).decode()

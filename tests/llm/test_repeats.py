@@ -79,3 +79,10 @@ def test_copies_of_one_passage_are_spread_over_ranges(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_SHARD_TEXT", 20_000)
     assert {r.doc_id: r for r in repeated_passages(df).collect()} == in_one
     assert len(in_one) == 1500 and [i for i in in_one if not in_one[i].surplus] == [0, 7]
+
+
+def test_rows_that_share_an_id_but_not_the_text(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    df = spark.createDataFrame([(1, passage), (2, f"own {passage}"), (2, "short"), (2, None)], "doc_id long, text string")
+    found = cut_passages(df, repeated_passages(df))
+    assert sorted((r.doc_id, r.text or "") for r in found.collect()) == [(1, passage), (2, ""), (2, "own "), (2, "short")]
