@@ -264,18 +264,14 @@ def probability_band(p: Column) -> Column:
 
 
 def standin_probability(health: DataFrame) -> DataFrame:
-    """A deterministic stand-in for the model: p = (100 - health_score) / 100, banded exactly.
+    """A deterministic stand-in for the model: p = (100 - health_score) / 100, with its band.
 
-    The score has one decimal, so p is a whole number of thousandths and the
-    band limits 0.33 and 0.66 are compared as integers (330 and 660).
+    The score has one decimal, so p is a whole number of thousandths. Divided once,
+    it equals the band limits where it should.
     """
     milli = F.lit(1000) - F.round(F.col("health_score") * 10).cast(T.LongType())
-    band = (
-        F.when((milli > 0) & (milli <= 330), "Low")
-        .when((milli > 330) & (milli <= 660), "Medium")
-        .when((milli > 660) & (milli <= 1000), "High")
-    )
-    return health.withColumn("ml_churn_probability", milli.cast(T.DoubleType()) / 1000.0).withColumn("ml_risk_band", band)
+    banded = health.withColumn("ml_churn_probability", milli.cast(T.DoubleType()) / 1000.0)
+    return banded.withColumn("ml_risk_band", probability_band(F.col("ml_churn_probability")))
 
 
 def risk_agreement(banded: DataFrame) -> DataFrame:

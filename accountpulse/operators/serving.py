@@ -198,7 +198,7 @@ def account_overview(health: DataFrame) -> DataFrame:
         F.col("region").alias("Region"),
         F.concat(F.lit("$"), F.format_number("arr", 0)).alias("ARR"),
         F.format_number("health_score", 1).alias("Health Score"),
-        _badge().alias("Risk"),
+        _badge().alias("Churn Risk"),
         F.col("active_users_30d").alias("Active Users (30d)"),
         F.col("days_to_renewal").alias("Days to Renewal"),
         F.col("risk_reason").alias("Primary Risk Reason"),

@@ -48,3 +48,34 @@ def test_labels_agreement_and_highest_probabilities(spark):
     assert [r.risk_agreement for r in table.orderBy("account_id").collect()] == [True, True, False, False]
     top = churn.top_churn_probability(table, 2).collect()
     assert [(r.ml_churn_probability, r.ml_risk_band) for r in top] == [(0.9, "High"), (0.8, "High")]
+
+
+def test_band_limits_of_the_stand_in_probability(spark):
+    scores = [100.0, 99.9, 67.0, 66.9, 34.0, 33.9, 0.0, None]
+    health = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "account_id int, health_score double")
+    bands = [r.ml_risk_band for r in churn.standin_probability(health).orderBy("account_id").collect()]
+    assert bands == [None, "Low", "Low", "Medium", "Medium", "High", "High", None]
+
+
+def test_most_active_accounts_need_both_signals(spark):
+    accounts = spark.createDataFrame([(c, f"name {c}") for c in "ABCDE"], "account_id string, account_name string")
+    accounts = accounts.withColumns({"segment": F.lit("SMB"), "plan_tier": F.lit("Starter")})
+    activity = spark.createDataFrame([("A", 3, 1), ("B", 9, 2), ("C", 3, 3), ("D", 50, 0)], "account_id string, active_users_30d long, login_recency_days int")
+    adoption = spark.createDataFrame([(c, 2, 5.0) for c in "ABCE"], "account_id string, adopted_features_30d long, avg_session_minutes_30d double")
+    found = serving.top_active_accounts(accounts, activity, adoption, 2).collect()
+    assert [tuple(r) for r in found] == [("name B", "SMB", "Starter", 9, 2, 2, 5.0), ("name A", "SMB", "Starter", 3, 1, 2, 5.0)]
+
+
+def test_overview_is_sorted_and_written_for_readers(spark):
+    rows = [("A", "Alpha", 1234567, 81.25, "Low"), ("B", None, None, 12.0, "High"), ("C", "Gamma", 0, 12.0, None)]
+    health = spark.createDataFrame(rows, "account_id string, account_name string, arr long, health_score double, churn_risk_band string")
+    health = health.withColumns({c: F.lit(None).cast("string") for c in ("segment", "plan_tier", "region", "active_users_30d", "days_to_renewal", "risk_reason")})
+    found = serving.account_overview(health).collect()
+    assert [(r.Account, r.ARR) for r in found] == [(None, None), ("Gamma", "$0"), ("Alpha", "$1,234,567")]
+    assert [r[6].split(" ", 1)[1] for r in found] == ["High", "None", "Low"]
+
+
+def test_picker_runs_without_a_named_checkpoint_folder(spark):
+    rows = [(50.0, "A", "Alpha"), (20.0, "C", "Gamma"), (20.0, "B", None), (90.0, "D", "Delta")]
+    health = spark.createDataFrame(rows, "health_score double, account_id string, account_name string")
+    assert [tuple(r) for r in serving.account_picker(health).collect()] == [(1, None), (2, "Gamma"), (3, "Alpha"), (4, "Delta")]
