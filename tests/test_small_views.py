@@ -75,7 +75,7 @@ def test_overview_is_sorted_and_written_for_readers(spark):
     assert [r[6].split(" ", 1)[1] for r in found] == ["High", "None", "Low"]
 
 
-def test_picker_runs_without_a_named_checkpoint_folder(spark):
+def test_picker_numbers_accounts_from_the_worst(spark):
     rows = [(50.0, "A", "Alpha"), (20.0, "C", "Gamma"), (20.0, "B", None), (90.0, "D", "Delta")]
     health = spark.createDataFrame(rows, "health_score double, account_id string, account_name string")
     assert [tuple(r) for r in serving.account_picker(health).collect()] == [(1, None), (2, "Gamma"), (3, "Alpha"), (4, "Delta")]
