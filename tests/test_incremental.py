@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from accountpulse.operators import signals
 from accountpulse.plans.usage_merge import DailyUsageStore
 from accountpulse.sources import read_raw
+from accountpulse.sources.storage import storage_root
 from accountpulse.streaming.events import EventIngest, UsageDailyStream
 from tests.helpers import norm_rows
 
@@ -73,6 +74,16 @@ def test_stream_ingest_keeps_first_delivery_and_quarantines(spark):
     assert job.accepted().count() == 5 and got["e1"] == "u1" and got["e7"] == "u1" and job.quarantined().count() == 3
 
 
+def test_stream_ingest_remembers_ids_only(spark):
+    # Made-up events with very long user ids, which do not compress.
+    rows = [(f"e{i}", "2025-05-01T10:00:00", "A", os.urandom(50_000).hex(), "login", "Alerts", 1, "Desktop") for i in range(20)]
+    job = EventIngest(spark, f"ingest_test_{uuid.uuid4().hex[:6]}")
+    job.start(_land(spark, rows, 2)).awaitTermination()
+    assert sorted(r.user_id for r in job.accepted().collect()) == sorted(r[3] for r in rows)
+    saved = os.walk(f"{storage_root(spark)}/streaming-checkpoints/{job.name}")
+    assert sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in saved for name in names) < 500_000
+
+
 def test_stream_usage_daily_counts_everything(spark):
     landing = _land(spark, EVENTS, 4)
     job = UsageDailyStream(spark, f"usage_stream_test_{uuid.uuid4().hex[:6]}")
