@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountpulse.sources.storage import read_table, write_table
+from accountpulse.sources.storage import deal_by_value, new_location, read_table, write_table
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BLANKS = " \t\r\n"
@@ -55,13 +55,15 @@ def conform_tables(tables: dict[str, DataFrame], layer: str = "bronze", prefix:
             counts = rows.agg(F.count(F.lit(1)).alias("rows_read"), zero.alias("references_repaired"), zero.alias("references_dangling"))
             written = rows
         else:
-            unknown = unknown_references(rows, accounts)
+            path = new_location(spark, f"unknown-references-{name}")
+            unknown_references(rows, accounts).write.parquet(path)
+            unknown = spark.read.parquet(path)  # its size is known now, so a small one spares the rows a shuffle by account
             is_repaired = F.col("repaired").isNotNull()
             total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("rows"))), zero)
             found = unknown.agg(total(is_repaired).alias("references_repaired"), total(~is_repaired).alias("references_dangling"))
             counts = rows.agg(F.count(F.lit(1)).alias("rows_read")).join(found)  # one row each
             written = repair_references(rows, unknown)
-        write_table(written.dropDuplicates(), layer, prefix + name)
+        write_table(deal_by_value(written, rows.count(), written.columns).dropDuplicates(), layer, prefix + name)
         stored = read_table(spark, layer, prefix + name).agg(F.count(F.lit(1)).alias("rows_written"))
         reports.append(counts.join(stored).select(
             F.lit(name).alias("table_name"), "rows_read", "references_repaired", "references_dangling",
