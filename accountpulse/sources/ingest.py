@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from accountpulse.functions import valid_timestamp
 from accountpulse.sources.schemas import DATE_COLUMNS, RAW_SCHEMAS, TIME_COLUMNS
-from accountpulse.sources.storage import ensure_layers, read_table, row_counts, write_table
+from accountpulse.sources.storage import deal_by_value, ensure_layers, read_table, row_counts, write_table
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -120,18 +120,19 @@ def quality_checks(tables: dict[str, DataFrame]) -> DataFrame:
             bad = bad | _bad_time(df, c)
         checks = {
             "null_id": F.count(F.when(F.col(ident).isNull(), 1)),
-            "repeated_id": F.count(ident) - F.countDistinct(ident),
             "bad_time": F.count(F.when(bad, 1)),
         }
         if "account_id" in df.columns and name != "accounts":
             checks["null_account"] = F.count(F.when(F.col("account_id").isNull(), 1))
         stats = df.agg(*[v.cast(T.LongType()).alias(k) for k, v in checks.items()])
         parts.append(_long_form(stats, name, list(checks)))
-        # Repeated rows = rows - distinct rows, from one grouping over all columns.
-        repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast(T.LongType()).alias("repeated_row")
-        )
-        parts.append(_long_form(repeats, name, ["repeated_row"]))
+        # Repeats = rows - distinct rows, from one grouping over all columns, and one over the ids.
+        rows = df.count()
+        for check, held in (("repeated_row", df), ("repeated_id", df.select(ident).where(F.col(ident).isNotNull()))):
+            repeats = deal_by_value(held, rows, held.columns).groupBy(*held.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+                (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast(T.LongType()).alias(check)
+            )
+            parts.append(_long_form(repeats, name, [check]))
         if "null_account" in checks:
             orphans = (
                 df.select("account_id").filter(F.col("account_id").isNotNull())

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from accountpulse.sources import cleanup, storage
+from accountpulse.sources import cleanup, ingest, storage
 from accountpulse.sources.raw import RAW_TABLES
 from accountpulse.sources.schemas import EXPORT_SCHEMAS
 
@@ -23,3 +23,11 @@ def test_corrected_copies(spark, tables):
     assert (found.rows_read, found.repeats_removed, found.rows_written) == (400, 200, 200)
     files = os.listdir(storage.table_location(spark, "bronze", "task_size_product_events"))
     assert sum(name.endswith(".parquet") for name in files) > 20
+
+
+def test_quality_report(tables, capsys):
+    report = ingest.quality_checks(tables)
+    found = {r.check: r.failing_rows for r in report.where("table_name = 'product_events'").collect()}
+    assert found["repeated_row"] == found["repeated_id"] == 200
+    report.explain()
+    assert capsys.readouterr().out.count(", 41), REPARTITION_BY_NUM") >= 2
