@@ -79,7 +79,8 @@ class DailyUsageStore:
         )
         stored = self._read(self.contrib_path, CONTRIB_SCHEMA)
         # The days one slice touches are bounded by the calendar, not by the data volume.
-        touched = [r["event_date"] for r in stored.filter(F.col("slice_id") == slice_id).select("event_date").distinct().collect()]
+        merged = stored.filter(F.col("slice_id") == slice_id).groupBy("event_date").agg(F.sum("events").alias("events")).collect()
+        touched = [r["event_date"] for r in merged]
         if touched:
             recomputed = (
                 stored.filter(F.col("event_date").isin(*touched))
@@ -96,6 +97,6 @@ class DailyUsageStore:
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date").parquet(self.daily_path)
             )
-        rows = contrib.agg(F.coalesce(F.sum("events"), F.lit(0))).first()[0]
+        rows = sum(r["events"] for r in merged)
         self.spark.createDataFrame([(slice_id, rows)], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         return True

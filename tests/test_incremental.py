@@ -84,6 +84,19 @@ def test_stream_ingest_remembers_ids_only(spark):
     assert sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in saved for name in names) < 500_000
 
 
+def test_merge_reads_a_slice_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    events = spark.createDataFrame(EVENTS, COLS).mapInArrow(count, COLS)
+    assert DailyUsageStore(spark, f"merge_test_{uuid.uuid4().hex[:6]}").merge(events, 0)
+    assert reads.value == len(EVENTS)
+
+
 def test_stream_usage_daily_counts_everything(spark):
     landing = _land(spark, EVENTS, 4)
     job = UsageDailyStream(spark, f"usage_stream_test_{uuid.uuid4().hex[:6]}")
