@@ -3,14 +3,18 @@
 import os
 import tempfile
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from accountpulse.operators import signals
+from accountpulse.plans.pipeline import build_health
 from accountpulse.plans.usage_merge import DailyUsageStore
 from accountpulse.sources import read_raw
+from accountpulse.sources.raw import RawTables
+from accountpulse.sources.schemas import RAW_SCHEMAS
 from accountpulse.sources.storage import storage_root
-from accountpulse.streaming.events import EventIngest, UsageDailyStream
+from accountpulse.streaming.events import EventIngest, HealthStream, UsageDailyStream
 from tests.helpers import norm_rows
 
 # Made-up events for the test: a repeated id with different content, bad and missing times, a null account.
@@ -103,3 +107,30 @@ def test_stream_usage_daily_counts_everything(spark):
     job.start(landing).awaitTermination()
     batch = signals.account_usage_daily(spark.createDataFrame(EVENTS, COLS), days=None)
     assert norm_rows(job.daily().collect()) == norm_rows(batch.collect())
+
+
+def test_stream_health_reads_static_tables_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    # Made-up accounts, users, subscriptions and tickets.
+    rows = {
+        "accounts": [(x, f"Account {x}", "SMB", "EMEA", "Retail", 1000, "Starter", "2024-01-01", "2025-07-01", "Kim") for x in "AB"],
+        "account_users": [(f"u{i}", "AB"[i % 2], "member", "2024-01-01T00:00:00", f"2025-05-{10 + i}T08:00:00", False) for i in range(6)],
+        "product_events": [],
+        "subscriptions": [(f"s{x}", x, "Starter", 90, "active", "2025-07-01", "paid") for x in "AB"],
+        "support_tickets": [(f"t{i}", "AAB"[i % 3], "2025-05-20T08:00:00", "critical", "bug", 70 + i, 2.0, "open") for i in range(9)],
+    }
+    raw = RawTables(**{name: spark.createDataFrame(rows[name], schema) for name, schema in RAW_SCHEMAS.items()})
+    tickets = f"{storage_root(spark)}/landing/{uuid.uuid4().hex}"
+    raw.support_tickets.repartition(2).write.parquet(tickets)
+    users = raw.account_users.mapInArrow(count, raw.account_users.schema)
+    job = HealthStream(spark, raw.accounts, users, raw.subscriptions, "2025-06-01", f"health_test_{uuid.uuid4().hex[:6]}")
+    job.start(_land(spark, EVENTS, 3), tickets)
+    assert reads.value == 6
+    want = build_health(replace(raw, product_events=spark.createDataFrame(EVENTS, COLS)), "2025-06-01").select(*job.health().columns)
+    assert norm_rows(job.health().collect()) == norm_rows(want.collect())
