@@ -13,9 +13,12 @@ segments than that, so similar sets agree in at least one segment.
 * Shingles that very many documents share select nothing. They are left out of the
   segments, and a set that has too little besides them is indexed with them too.
 
-Sets that share an index entry form candidate groups, which are verified exactly.
-Within a group only as many pairs are compared and reported as it takes to know
-its components. All work between documents runs on packed arrays of hashes.
+Similar sets share most of their entries, so the pairs found in the first few shards
+are not reported again by the others. Sets that share an index entry form candidate
+groups. Sketches, which are small, split these groups before the sets themselves are
+sent around, and what is left is verified exactly. Within a group only as many pairs
+are compared and reported as it takes to know its components. All work between
+documents runs on packed arrays of hashes.
 """
 
 from __future__ import annotations
@@ -38,6 +41,9 @@ _COMMON_BITS = 27  # of the filter for common shingles: 16 MB at any corpus size
 _COMMON_FROM = 64  # documents
 _FIRST_BAND = 8
 _GROUP_SHINGLES = 4_000_000
+_GROUP_SKETCHES = 1 << 14
+_KNOWN_PAIRS = 1 << 21  # at most so many codes of pairs, 16 MB, go to all tasks; other pairs may come up more than once
+_EARLY_PART = 16  # of the shards, the part that is searched first
 _BUCKETS = 256
 _SMALL_ENTRY = 8  # sets of an index entry up to which each pair is a candidate of its own
 _CHANCE = 0.02  # that a set holds a given shingle of another, for the more frequent shingles
@@ -222,6 +228,10 @@ def _common_shingles(texts: DataFrame, total: int) -> _Filter:
     return _filter_of(_gather(_map_sets(texts, "shard int, low binary", spread), shards, "place binary", count))
 
 
+def _pair_codes(a: np.ndarray, b: np.ndarray, alone: np.ndarray | bool) -> np.ndarray:
+    return mix(mix(a.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)) ^ np.asarray(alone, dtype=np.uint64)
+
+
 def _candidates(texts: DataFrame, total: int, signatures: Signatures, common) -> DataFrame:
     """Pairs of ids of sets that share an index entry.
 
@@ -229,6 +239,18 @@ def _candidates(texts: DataFrame, total: int, signatures: Signatures, common) ->
     sets gives the pairs of its smallest id with the others, which stand for all.
     """
     shards = max(1, total // (2 * _SHARD_ENTRIES))
+    early = -(-shards // _EARLY_PART)
+    context, none = texts.sparkSession.sparkContext, np.zeros(0, dtype=np.uint64)
+    found = _matches(texts, shards, range(early), signatures, common, context.broadcast(none)).distinct().checkpoint()
+    if early == shards:
+        return found
+    rows = found.limit(_KNOWN_PAIRS).toArrow()
+    known = context.broadcast(_pair_codes(*(np.asarray(rows[name]) for name in ("a", "b", "alone"))))
+    return found.union(_matches(texts, shards, range(early, shards), signatures, common, known)).distinct()
+
+
+def _matches(texts: DataFrame, shards: int, chosen: range, signatures: Signatures, common, known) -> DataFrame:
+    """Pairs that the ``chosen`` shards find, less the ``known`` ones; a pair may come from several shards."""
 
     def spread(_, hashes, bounds, set_ids):
         flags = common.value.has(hashes)
@@ -236,9 +258,11 @@ def _candidates(texts: DataFrame, total: int, signatures: Signatures, common) ->
         entries = [signatures.of(hashes[a:b], flags[a:b]) for a, b in zip(bounds[first], bounds[first + 1], strict=True)]
         owners = np.repeat(np.arange(len(first), dtype="<u4"), [len(x) for x in entries])
         flat = np.concatenate([*entries, hashes[:0]])
-        ids = distinct.astype("<u8").tobytes()
         for shard, (entry, owner) in _by_shard(flat, shards, [flat.astype("<u8"), owners]):
-            yield [pa.array([shard], pa.int32()), *(pa.array([x], pa.binary()) for x in (entry, owner, ids))]
+            if shard in chosen:
+                used, place = np.unique(np.frombuffer(owner, dtype="<u4"), return_inverse=True)
+                pieces = entry, place.astype("<u4").tobytes(), distinct[used].astype("<u8").tobytes()
+                yield [pa.array([shard - chosen.start], pa.int32()), *(pa.array([x], pa.binary()) for x in pieces)]
 
     def match(batches):
         entries, owners = _joined(batches, "entry", "<u8"), []
@@ -262,7 +286,7 @@ def _candidates(texts: DataFrame, total: int, signatures: Signatures, common) ->
         members = np.diff(np.append(starts, len(entries)))
         first = np.repeat(starts, members)
         star = (first != np.arange(len(owners))) & np.repeat(members > _SMALL_ENTRY, members)
-        yield from _edges(owners[first[star]], owners[star], False)
+        yield from _edges(owners[first[star]], owners[star], False, known.value)
         last = np.repeat(starts + members, np.where(members > _SMALL_ENTRY, 0, members))
         place = np.flatnonzero(np.repeat(members <= _SMALL_ENTRY, members))
         found = [np.zeros((0, 2), dtype=np.uint64)]
@@ -271,14 +295,15 @@ def _candidates(texts: DataFrame, total: int, signatures: Signatures, common) ->
             place, last = place[near], last[near]
             found.append(np.unique(np.stack([owners[place], owners[place + step]], axis=1), axis=0))
         found = np.unique(np.concatenate(found), axis=0)
-        yield from _edges(found[:, 0], found[:, 1], True)
+        yield from _edges(found[:, 0], found[:, 1], True, known.value)
 
     rows = _map_sets(texts, "shard int, entry binary, owner binary, ids binary", spread)
-    return _gather(rows, shards, "a long, b long, alone boolean", match).distinct()
+    return _gather(rows, len(chosen), "a long, b long, alone boolean", match)
 
 
-def _edges(a: np.ndarray, b: np.ndarray, alone: bool) -> Iterator[list[pa.Array]]:
-    pairs = np.unique(np.stack([a, b], axis=1), axis=0).view(np.int64)
+def _edges(a: np.ndarray, b: np.ndarray, alone: bool, known: np.ndarray) -> Iterator[list[pa.Array]]:
+    pairs = np.unique(np.stack([a, b], axis=1), axis=0)
+    pairs = pairs[np.isin(_pair_codes(pairs[:, 0].copy(), pairs[:, 1].copy(), alone), known, invert=True)].view(np.int64)
     yield [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.full(len(pairs), alone))]
 
 
@@ -297,6 +322,22 @@ def _may_link(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(work, "a long, b long")
 
 
+def link_sketches(sketches: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of sets that connect all sets which pairs of near enough sketches and sizes connect."""
+    order = np.argsort(sizes, kind="stable")
+    sketches, sizes = sketches[order].astype(np.int16), sizes[order]
+    component, links = np.arange(len(sizes)), []
+    for one, end in enumerate(np.searchsorted(sizes, 4 * sizes // 3, side="right").tolist()):
+        others = one + 1 + np.flatnonzero(component[one + 1 : end] != component[one])
+        apart = np.abs(sketches[others] - sketches[one]).sum(axis=1)
+        near = others[7 * apart <= sizes[others] + sizes[one]]
+        if len(near):
+            joined, at = np.unique(component[near], return_index=True)
+            links += [(int(order[one]), int(order[other])) for other in near[at]]
+            component[np.isin(component, joined)] = component[one]
+    return links
+
+
 def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets which similar pairs connect, without listing all pairs.
 
@@ -336,6 +377,41 @@ def link_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
                     largest = kept
 
 
+def _link_groups(sets: DataFrame, totals: DataFrame, most: int, link: Callable[[list[bytes], np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+    """Edges that ``link`` finds within each ``label`` of ``sets`` (``node``, ``label``, ``size``, ``value``).
+
+    Groups whose ``total`` exceeds ``most`` are cut into blocks, and each two blocks are linked by a call of their own.
+    """
+    blocks = totals.select("label", F.greatest(F.ceil(F.col("total") / F.lit(most)).cast("int"), F.lit(1)).alias("blocks"))
+    parts = (
+        sets.join(blocks, "label")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("label", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "node", "size", "value")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(6)), strict=True))
+        for _, group in groupby(rows, key=lambda row: row[:3]):
+            nodes, sizes, values = zip(*(row[3:] for row in group), strict=True)
+            links = link(list(values), np.array(sizes)) if len(nodes) > 1 else []
+            if links:
+                ends = [pa.array([nodes[pair[k]] for pair in links], pa.int64()) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+
+    keys = ["label", "x", "y"]
+    return parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").checkpoint()
+
+
+def _near_sketches(sets: DataFrame) -> DataFrame:
+    """Edges between sets of one ``label`` whose sizes and sketches (``value``) allow them to be similar."""
+
+    def link(values: list[bytes], sizes: np.ndarray) -> list[tuple[int, int]]:
+        return link_sketches(np.frombuffer(b"".join(values), dtype=np.uint8).reshape(-1, _BUCKETS), sizes)
+
+    return _link_groups(sets, sets.groupBy("label").agg(F.count(F.lit(1)).alias("total")), _GROUP_SKETCHES, link)
+
+
 def _verified(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """Edges between similar sets among those that ``labels`` puts into one candidate group."""
     low = F.col("node").bitwiseAND(F.lit((1 << _COMMON_BITS) - 1)).cast("int")
@@ -354,30 +430,11 @@ def _verified(texts: DataFrame, labels: DataFrame) -> DataFrame:
         sets = [hashes[a:b].astype("<u8").tobytes() for a, b in zip(bounds[first[kept]], bounds[first[kept] + 1], strict=True)]
         yield [pa.array(distinct[kept].view(np.int64)), pa.array(sets, pa.binary())]
 
-    sets = _map_sets(texts, "node long, shingles binary", select).join(labels, "node")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("total"))
-    blocks = F.ceil(F.col("total") / F.lit(_GROUP_SHINGLES)).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    parts = (
-        sets.drop("size")
-        .join(sizes.select("label", F.greatest(blocks, F.lit(1)).alias("blocks")), "label")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("label", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "node", "shingles")
-    )
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True))
-        for _, group in groupby(rows, key=lambda row: row[:3]):
-            found = {row[3]: row[4] for row in group}
-            nodes = list(found)
-            links = link_sets([np.frombuffer(x, dtype="<u8") for x in found.values()]) if len(found) > 1 else []
-            if links:
-                ends = [pa.array([nodes[pair[k]] for pair in links], pa.int64()) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+    def link(values: list[bytes], sizes: np.ndarray) -> list[tuple[int, int]]:
+        return link_sets([np.frombuffer(value, dtype="<u8") for value in values])
 
-    keys = ["label", "x", "y"]
-    links = parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long").checkpoint()
+    sets = _map_sets(texts, "node long, value binary", select).dropDuplicates(["node"]).join(labels, "node")
+    links = _link_groups(sets, labels.groupBy("label").agg(F.sum("size").alias("total")), _GROUP_SHINGLES, link)
     chosen.destroy()
     return links
 
@@ -413,7 +470,8 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     both = both.where("4 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)")
     alone = _may_link(both.select("a", "b", "aa", "bb", (F.col("size_a") + F.col("size_b")).alias("joint")))
     edges = pairs.where("not alone").select("a", "b").union(alone)
-    labels = connected_components(edges).join(sizes, "node").checkpoint()
+    grouped = connected_components(edges).join(sets.withColumnRenamed("sketch", "value"), "node").checkpoint()
+    labels = connected_components(_near_sketches(grouped)).join(sizes, "node").checkpoint()
     linked = connected_components(_verified(texts, labels))
     classes = measured.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     classes = classes.join(linked, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()

@@ -4,9 +4,9 @@ import re
 import numpy as np
 import pytest
 
-from accountpulse.llm import near_duplicates
+from accountpulse.llm import components, near_duplicates
 from accountpulse.llm.components import connected_components
-from accountpulse.llm.near_duplicates import Signatures, near_duplicate_groups
+from accountpulse.llm.near_duplicates import Signatures, link_sketches, near_duplicate_groups, sketches
 
 
 def shingles(text):
@@ -53,6 +53,7 @@ def made_up_documents(seed: int):
         {},
         {"_COMMON_FROM": 3, "_GROUP_SHINGLES": 500},
         {"_CHANCE": 0.5, "_SHARD_ENTRIES": 3000},
+        {"_SHARD_ENTRIES": 500, "_GROUP_SKETCHES": 5, "_KNOWN_PAIRS": 20},
     ],
 )
 def test_equals_comparing_all_pairs(spark, monkeypatch, settings):
@@ -89,5 +90,59 @@ def test_components_of_long_chains(spark):
     assert len(set(labels.values())) == 3
 
 
+def test_rounds_label_graphs_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(components, "FEW_EDGES", 20)
+    test_components_of_long_chains(spark)
+
+
+def test_small_graphs_take_few_jobs(spark):
+    edges = spark.createDataFrame([(i * 7919 % 1009, (i + 1) * 7919 % 1009) for i in range(1000)], "a long, b long")
+    spark.sparkContext.setJobGroup("small graph", "")
+    try:
+        assert connected_components(edges).select("label").distinct().count() == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small graph")) < 15
+
+
+def test_shards_do_not_repeat_the_pairs_of_others(spark, monkeypatch):
+    rng, gather, reported = random.Random(3), near_duplicates._gather, []
+
+    def noted(rows, shards, schema, work):
+        found = gather(rows, shards, schema, work)
+        if "alone" in schema:
+            found = found.checkpoint()
+            reported.append((shards, found))
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_gather", noted)
+    monkeypatch.setattr(near_duplicates, "_SHARD_ENTRIES", 500)
+    texts = [[str(rng.random()) for _ in range(300)] for _ in range(100)]
+    rows = [(i, " ".join(text[cut:])) for i, text in enumerate(texts) for cut in (0, 1)]
+    near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(shards for shards, _ in reported) > 50
+    assert 100 <= sum(found.count() for _, found in reported) < 500
+
+
+def test_sketches_split_groups_like_comparing_all_pairs():
+    rng = np.random.default_rng(4)
+    sets = []
+    for _ in range(40):
+        base = rng.integers(0, 2**64 - 1, int(rng.integers(1, 600)), dtype=np.uint64)
+        sets += [np.sort(base[: int(rng.integers(len(base) * 3 // 4, len(base) + 1))]) for _ in range(3)]
+    sizes = np.array([len(x) for x in sets])
+    found = sketches(np.concatenate(sets), np.append(0, np.cumsum(sizes))).astype(int)
+    near = [
+        (i, j)
+        for i in range(len(sets))
+        for j in range(i)
+        if 7 * np.abs(found[i] - found[j]).sum() <= sizes[i] + sizes[j] and 4 * min(sizes[i], sizes[j]) >= 3 * max(sizes[i], sizes[j])
+    ]
+    links = link_sketches(found.astype(np.uint8), sizes)
+    assert len(links) < len(near)
+    expected, linked = (components.label_nodes(*np.array(pairs).T) for pairs in (near, links))
+    assert [x.tolist() for x in expected] == [x.tolist() for x in linked]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
